@@ -1,0 +1,15 @@
+"""DuckDB statements of what queries return, over the input tables registered
+as views under their table names.  Used by the test suite to check each job."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL, one ``<name>.sql`` file per query in this folder."""
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return dict(sorted(out.items()))
