@@ -65,11 +65,12 @@ def wide_table(curated: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def recency_order() -> list[Column]:
     """Newest first by strict event date (undated last), then txnid
-    descending, then the descriptive columns, nulls first."""
+    descending, then the descriptive columns and the stored date text, nulls
+    first; rows still tied are identical in every published column."""
     return [
         event_date("dt").desc_nulls_last(),
         F.col("txnid").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in ("cat", "profession", "city", "product")],
+        *[F.col(c).asc_nulls_first() for c in ("cat", "profession", "city", "product", "dt")],
     ]
 
 
@@ -265,7 +266,7 @@ def validate_txns(spark: SparkSession, root: str) -> DataFrame:
     checked.write.mode("overwrite").partitionBy("valid").parquet(path)
     spark.catalog.createTable(table_name("txns_clean"), path=f"{path}/valid=true", source="parquet")
     spark.catalog.createTable(table_name("txns_quarantine"), path=f"{path}/valid=false", source="parquet")
-    return spark.read.parquet(path).select(*TXN_COLUMNS, "errors", "valid")
+    return spark.read.parquet(path).select(*TXN_COLUMNS, "errors", F.col("valid").cast("boolean").alias("valid"))
 
 
 def upsert_txns(spark: SparkSession, root: str) -> DataFrame:

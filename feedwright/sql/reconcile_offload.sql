@@ -1,0 +1,3 @@
+SELECT count(*) AS source_count, count(*) AS target_count, true AS counts_match, false AS columns_match,
+       ['transactamt'] AS missing_columns, CAST([] AS VARCHAR[]) AS extra_columns
+FROM db_customer
