@@ -23,6 +23,7 @@ from feedwright.plans.common import output_dir, table, table_name
 from feedwright.plans.customers import cleansed_customers, curated_customers, customer_lines
 from feedwright.sinks.files import write_single_file
 from feedwright.sinks.tables import rebuild_table, save_table
+from feedwright.workspace import shared_dir
 
 TXNS = "txns"
 TXN_COLUMNS = ["txnid", "dt", "cid", "amt", "category", "product", "city", "state", "transtype", "ingest_ts"]
@@ -313,3 +314,73 @@ def approx_amount_quantiles_by_category(spark: SparkSession, root: str, accuracy
         .agg(q.alias("_q"))
         .select("category", F.get("_q", 0).alias("p50"), F.get("_q", 1).alias("p90"), F.get("_q", 2).alias("p99"))
     )
+
+
+# -- spending segments ------------------------------------------------------------
+
+# Quintile cut points of each feature give scores 1 (worst) to 5 (best).
+SEGMENT_QUANTILES = [0.2, 0.4, 0.6, 0.8]
+
+# Segment rules, first match wins: (name, condition on r/f/m scores).
+SEGMENT_RULES = [
+    ("champions", "r >= 4 AND f >= 4 AND m >= 4"),
+    ("loyal", "f >= 4 AND r >= 3"),
+    ("big_spenders", "m >= 4 AND r >= 3"),
+    ("new", "r >= 4 AND f <= 2"),
+    ("at_risk", "r <= 2 AND (f >= 3 OR m >= 3)"),
+    ("hibernating", "r <= 2"),
+]
+DEFAULT_SEGMENT = "regular"
+
+
+def _score(c: Column, cuts: list[float], higher_is_better: bool) -> Column:
+    """1..5 by quintile cut points; NULL features score 1."""
+    n_below = sum((F.when(c > F.lit(x), 1).otherwise(0) for x in cuts), F.lit(0))
+    score = (n_below + 1) if higher_is_better else (5 - n_below)
+    return F.when(c.isNull(), F.lit(1)).otherwise(score).cast("int")
+
+
+def spend_segments(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary features per customer over the latest
+    version of each transaction, scored by global quintiles and mapped to a
+    segment.  Recency counts days from the customer's last dated transaction
+    to the latest such date of any customer.
+
+    The quintiles come from one sketch aggregate (twelve numbers reach the
+    driver); scoring is then a projection, so no step gathers customers into
+    one task."""
+    latest = latest_versions(transactions).where(F.col("cid").isNotNull())
+    feats = latest.select("cid", "amt", event_date("dt").alias("d")).groupBy("cid").agg(
+        F.max("d").alias("last_date"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.coalesce(F.sum("amt"), F.lit(0.0)).alias("monetary"),
+    )
+    # One row per customer, reused by three aggregates: written once as a
+    # reliable checkpoint rather than recomputed from the transactions.
+    shared_dir(transactions.sparkSession)
+    feats = feats.checkpoint(eager=True)
+    as_of = feats.agg(F.max("last_date")).first()[0]
+    feats = feats.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_date")) if as_of else F.lit(None).cast("int"))
+    qs = feats.agg(
+        F.percentile_approx("recency_days", SEGMENT_QUANTILES, accuracy).alias("r"),
+        F.percentile_approx("frequency", SEGMENT_QUANTILES, accuracy).alias("f"),
+        F.percentile_approx("monetary", SEGMENT_QUANTILES, accuracy).alias("m"),
+    ).first()
+    scored = feats.select(
+        "cid", "last_date", "recency_days", "frequency", "monetary",
+        _score(F.col("recency_days"), list(qs["r"] or []), higher_is_better=False).alias("r"),
+        _score(F.col("frequency"), list(qs["f"] or []), higher_is_better=True).alias("f"),
+        _score(F.col("monetary"), list(qs["m"] or []), higher_is_better=True).alias("m"),
+    )
+    seg = None
+    for name, cond in SEGMENT_RULES:
+        seg = F.when(F.expr(cond), F.lit(name)) if seg is None else seg.when(F.expr(cond), F.lit(name))
+    return scored.select(
+        "cid", "last_date", "recency_days", "frequency", "monetary",
+        F.col("r").alias("r_score"), F.col("f").alias("f_score"), F.col("m").alias("m_score"),
+        seg.otherwise(F.lit(DEFAULT_SEGMENT)).alias("segment"),
+    )
+
+
+def customer_spend_segments(spark: SparkSession, root: str) -> DataFrame:
+    return spend_segments(txns(spark, root))

@@ -113,3 +113,16 @@ def test_nth_recent_uses_group_limit(spark, make_lines):
     assert {r.custid: r.product for r in df.collect()} == {2: "Darts", 7000000: "Dice"}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_spend_segments_cover_every_customer_once(spark):
+    t = make_txns(spark)
+    seg = T.spend_segments(t).collect()
+    cids = [r.cid for r in seg]
+    assert sorted(cids) == sorted({r.cid for r in t.where("cid IS NOT NULL").collect()})
+    names = {n for n, _ in T.SEGMENT_RULES} | {T.DEFAULT_SEGMENT}
+    for r in seg:
+        assert 1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5
+        assert r.segment in names
+    house = [r for r in seg if r.cid == 7000000][0]
+    assert house.frequency == 1 and house.recency_days == 0
