@@ -35,3 +35,73 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = Non
     if rank is None:
         return top
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
+    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in cols})
+
+
+def _null_safe_on(left: DataFrame, cols: Sequence[str], prefix: str) -> Column:
+    """Null-safe equality of ``left``'s columns with renamed right-side columns."""
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(F.col(f"{prefix}{c}"))
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def rank_within_split(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    output: str,
+    max_group_rows: int = 2_000_000,
+    max_hot_keys: int = 100_000,
+) -> DataFrame:
+    """``rank_within`` that never numbers more than about ``max_group_rows``
+    rows of one key in one task.
+
+    Keys are counted first (a partial aggregation).  Keys at or below the
+    limit are ranked with an ordinary window.  Rows of larger keys are range
+    partitioned on (key, order), so each range holds a contiguous slice of one
+    key's ordering; the ranges are frozen with a reliable checkpoint (range
+    bounds come from sampling and must not change between the two uses below),
+    each slice is numbered locally, and a slice's offset is the row count of
+    the earlier slices of its key.  Only the hot-key list (at most
+    rows / ``max_group_rows`` entries, and checked against ``max_hot_keys``)
+    and the per-slice counts are broadcast."""
+    from feedwright.workspace import shared_dir
+
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_group_rows)
+    stats = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("_n").alias("rows")).first()
+    n_hot, hot_rows = stats["k"], stats["rows"]
+    if n_hot == 0:
+        return rank_within(df, keys, order, output)
+    hot_keys = _renamed(hot.select(*keys), keys, "_hk_").withColumn("_hot", F.lit(True))
+    if n_hot <= max_hot_keys:
+        hot_keys = F.broadcast(hot_keys)
+    tagged = df.join(hot_keys, _null_safe_on(df, keys, "_hk_"), "left").select(
+        *[df[c] for c in df.columns], F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
+    )
+    cold = rank_within(tagged.where(~F.col("_hot")).drop("_hot"), keys, order, output)
+
+    shared_dir(df.sparkSession)
+    slices = max(2, -(-int(hot_rows) // max_group_rows) + 1)
+    ranged = (
+        tagged.where(F.col("_hot"))
+        .drop("_hot")
+        .repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
+        .withColumn("_p", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = rank_within(ranged, list(keys) + ["_p"], order, "_local")
+    sizes = ranged.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    offsets = F.broadcast(_renamed(offsets, list(keys) + ["_p"], "_ok_"))
+    joined = local.join(offsets, _null_safe_on(local, list(keys) + ["_p"], "_ok_"), "inner")
+    ranked_hot = joined.select(
+        *[local[c] for c in df.columns], (F.col("_off") + F.col("_local")).cast("int").alias(output)
+    )
+    return cold.unionByName(ranked_hot)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.dates import in_trailing_months, parse_date
 from feedwright.operators.cleanse import first_per_key
 from feedwright.operators.joins import denormalize, flag_activity, lookup_left, orphans
-from feedwright.operators.ranking import nth_within, rank_within, top_k
+from feedwright.operators.ranking import nth_within, rank_within_split, top_k
 from feedwright.plans.common import output_dir, table, table_name
 from feedwright.plans.customers import cleansed_customers, curated_customers, customer_lines
 from feedwright.sinks.files import write_single_file
@@ -75,8 +75,15 @@ def recency_order() -> list[Column]:
     ]
 
 
-def recency_feed(wide: DataFrame) -> DataFrame:
-    return rank_within(wide, ["custid"], recency_order(), "transorder").select(*RECENCY_COLS)
+# Most rows of one customer that one task numbers; larger customers (a house
+# account) are numbered in range slices.
+MAX_ROWS_PER_CUSTOMER_TASK = 2_000_000
+
+
+def recency_feed(wide: DataFrame, max_group_rows: int = MAX_ROWS_PER_CUSTOMER_TASK) -> DataFrame:
+    """Number each customer's rows from 1, newest first."""
+    ranked = rank_within_split(wide, ["custid"], recency_order(), "transorder", max_group_rows)
+    return ranked.select(*RECENCY_COLS)
 
 
 def spend_report(curated: DataFrame, transactions: DataFrame, threshold: float = 500.0) -> DataFrame:

@@ -126,3 +126,25 @@ def test_spend_segments_cover_every_customer_once(spark):
         assert r.segment in names
     house = [r for r in seg if r.cid == 7000000][0]
     assert house.frequency == 1 and house.recency_days == 0
+
+
+def test_split_ranking_equals_plain_window(spark):
+    from feedwright.operators.ranking import rank_within, rank_within_split
+
+    rows = [(k, i, f"p{i % 7}") for k, n in ((1, 900), (2, 40), (None, 30), (3, 5)) for i in range(n)]
+    rows += [(1, 5, "p5")] * 3
+    df = spark.createDataFrame(rows, "k int, v int, s string").repartition(6)
+    order = [F.col("v").desc(), F.col("s").asc_nulls_first()]
+    plain = sorted((tuple(r) for r in rank_within(df, ["k"], order, "rn").collect()), key=repr)
+    split = sorted((tuple(r) for r in rank_within_split(df, ["k"], order, "rn", max_group_rows=100).collect()), key=repr)
+    assert split == plain
+    hot = [r for r in split if r[0] == 1]
+    assert sorted(r[3] for r in hot) == list(range(1, 904))
+
+
+def test_recency_feed_with_split_customers(spark, make_lines):
+    cur = T.curated_customers(make_lines(CUSTOMERS))
+    wide = T.wide_table(cur, make_txns(spark))
+    a = sorted((tuple(r) for r in T.recency_feed(wide).collect()), key=repr)
+    b = sorted((tuple(r) for r in T.recency_feed(wide, max_group_rows=1).collect()), key=repr)
+    assert a == b
