@@ -74,11 +74,12 @@ def field_count(line: Column, dialect: CsvDialect) -> Column:
     return F.size(F.split(collapsed, s, -1))
 
 
-def raw_values(line: Column, width: int, dialect: CsvDialect) -> list[Column]:
-    """The first ``width`` values of a line as text, NULL past the end."""
+def parse_values(line: Column, width: int, dialect: CsvDialect) -> Column:
+    """Struct ``c0``..``c{width-1}`` of a line's values as text, NULL past the
+    end.  Select it as a column once and read fields from that column, so the
+    line is parsed once rather than once per field."""
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema, dialect.csv_options())
-    return [parsed.getField(f"c{i}") for i in range(width)]
+    return F.from_csv(line, schema, dialect.csv_options())
 
 
 def _as_null(raw: Column, dialect: CsvDialect) -> Column:
@@ -129,27 +130,40 @@ def parse_csv_lines(
     type.  ``DROPMALFORMED`` drops such lines, ``FAILFAST`` raises on the first,
     ``PERMISSIVE`` keeps them with the misfit values NULL.  Columns in ``keep``
     (e.g. ``feed_file``) are carried through unchanged."""
-    mode = mode.upper()
     width = len(schema.fields)
     line = F.col("line")
-    raws = raw_values(line, width, dialect)
-    staged = lines.select(*keep, field_count(line, dialect).alias("_n"), F.struct(*[r.alias(f"v{i}") for i, r in enumerate(raws)]).alias("_v"))
+    staged = lines.select(*keep, field_count(line, dialect).alias("_n"), parse_values(line, width, dialect).alias("_v"))
     typed_cols, good = [], F.col("_n") == width
     for i, f in enumerate(schema.fields):
-        raw = F.col("_v").getField(f"v{i}")
+        raw = F.col("_v").getField(f"c{i}")
         value = _as_null(raw, dialect)
         typed, fits = _typed(value, f.dataType, dialect)
         typed_cols.append(typed.alias(f.name))
         good = good & fits
         if dialect.max_chars is not None:
             good = good & F.coalesce(F.length(raw) <= dialect.max_chars, F.lit(True))
+    return keep_well_formed(staged, [F.col(k) for k in keep] + typed_cols, good, mode, "malformed CSV record; aborting (FAILFAST)")
+
+
+def keep_well_formed(staged: DataFrame, cols: Sequence[Column], good: Column, mode: str, message: str) -> DataFrame:
+    """Apply a parse mode to typed columns computed from ``staged``.
+
+    Each line yields zero or one row through a generator rather than a filter:
+    a filter on the parse result would be pushed below the parse by the
+    optimizer with the parse expression repeated inside it; the generator keeps
+    one parse per line.  ``FAILFAST`` raises on the first line that is not
+    ``good``; ``PERMISSIVE`` keeps every line with misfit values NULL."""
+    mode = mode.upper()
+    if mode == "PERMISSIVE":
+        return staged.select(*cols)
+    row = F.array(F.struct(*cols))
     if mode == "DROPMALFORMED":
-        staged = staged.where(good)
+        rows = F.when(good, row)
     elif mode == "FAILFAST":
-        staged = staged.where(F.when(good, F.lit(True)).otherwise(F.raise_error(F.lit("malformed CSV record; aborting (FAILFAST)"))))
-    elif mode != "PERMISSIVE":
+        rows = F.when(good, row).otherwise(F.raise_error(F.lit(message)))
+    else:
         raise ValueError(f"unknown mode {mode}")
-    return staged.select(*keep, *typed_cols)
+    return staged.select(F.inline(rows))
 
 
 def header_names(line: Column, dialect: CsvDialect = CsvDialect()) -> Column:
@@ -172,10 +186,10 @@ def parse_by_header(
     dialect's null tokens as NULL.  The join with the per-file headers is left
     to the optimizer: the header table is one row per file."""
     width = len(columns)
-    raws = raw_values(F.col("line"), width, dialect)
-    staged = lines.join(headers, "feed_file").select(
-        *keep, "feed_file", "names", F.array(*raws).alias("_v")
+    parsed = lines.join(headers, "feed_file").select(
+        *keep, "feed_file", "names", parse_values(F.col("line"), width, dialect).alias("_s")
     )
+    staged = parsed.select(*keep, "feed_file", "names", F.array(*[F.col("_s").getField(f"c{i}") for i in range(width)]).alias("_v"))
     out = []
     for name in columns:
         pos = F.array_position(F.col("names"), name).cast("int")

@@ -158,22 +158,16 @@ def read_delimited(
     ``FAILFAST`` raises on the first such line.  Empty fields are NULL in every
     mode.  With ``enforce_not_null`` rows with a NULL in a non-nullable field are
     dropped afterwards, as a reader alone does not enforce nullability."""
-    mode = mode.upper()
+    from feedwright.sources.csv_lines import keep_well_formed
+
     parts = split_fields("line", sep)
     staged = lines.where(F.col("line") != "").select(parts.alias("_f"))
     width = len(schema.fields)
     cols = [typed_field(_field(F.col("_f"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    if mode in ("DROPMALFORMED", "FAILFAST"):
-        good = F.size("_f") == width
-        for i, f in enumerate(schema.fields):
-            good = good & F.coalesce(field_fits(_field(F.col("_f"), i), f.dataType), F.lit(True))
-        if mode == "DROPMALFORMED":
-            staged = staged.where(good)
-        else:
-            staged = staged.where(F.when(good, F.lit(True)).otherwise(F.raise_error(F.lit("malformed record in delimited feed"))))
-    elif mode != "PERMISSIVE":
-        raise ValueError(f"unknown mode {mode}")
-    out = staged.select(*cols)
+    good = F.size("_f") == width
+    for i, f in enumerate(schema.fields):
+        good = good & F.coalesce(field_fits(_field(F.col("_f"), i), f.dataType), F.lit(True))
+    out = keep_well_formed(staged, cols, good, mode, "malformed record in delimited feed")
     if enforce_not_null:
         required = [f.name for f in schema.fields if not f.nullable]
         if required:

@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["feed_file", "line_no", "line"]
 
 
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Hash-spread an input that arrives in fewer splits than the session
+    has cores (e.g. one large row group), so per-row parsing runs on all cores.
+
+    An input that already has at least that many splits, as any large input
+    does, is returned unchanged: no shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *by)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed table (Parquet) of lines."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS), ["feed_file", "line_no"])
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,7 +36,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df, [df.columns[0]])
 
 
 def is_blank(line: Column | str = "line") -> Column:
