@@ -162,15 +162,17 @@ def customer_recency_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_spend_report(spark: SparkSession, root: str) -> DataFrame:
-    """The customer reporting pipeline: curate once, publish the recency feed
-    (one JSON-lines file), rebuild the wide table, replace the report table,
-    and return the report read back."""
+    """The customer reporting pipeline: curate once, rebuild the wide table,
+    publish the recency feed (one JSON-lines file) from the published wide
+    table rather than a second join, replace the report table, and return the
+    report read back.  The report sums transactions per customer before
+    joining, so it does not need the wide table."""
     curated = curated_customers(customer_lines(spark, root)).persist()
     try:
         transactions = txns(spark, root)
-        wide = wide_table(curated, transactions)
-        write_single_file(recency_feed(wide), output_dir(spark, "recency_feed"), "json")
-        rebuild_table(spark, wide, table_name("customer_txn_wide"))
+        wide_name = table_name("customer_txn_wide")
+        rebuild_table(spark, wide_table(curated, transactions), wide_name)
+        write_single_file(recency_feed(spark.table(wide_name)), output_dir(spark, "recency_feed"), "json")
         report_name = table_name("customer_spend_report")
         save_table(spend_report(curated, transactions), report_name)
     finally:

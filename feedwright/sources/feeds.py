@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["feed_file", "line_no", "line"]
 
 
-def spread(df: DataFrame, by: list[str]) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Hash-spread an input that arrives in fewer splits than the session
     has cores (e.g. one large row group), so per-row parsing runs on all cores.
 
@@ -22,12 +22,13 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *by)
+    # Round-robin: needs no column, so column pruning still reaches the scan.
+    return df.repartition(target)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed table (Parquet) of lines."""
-    return spread(spark.read.parquet(path).select(*LINE_COLUMNS), ["feed_file", "line_no"])
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,8 +37,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, root: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(root, name))
-    return spread(df, [df.columns[0]])
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def is_blank(line: Column | str = "line") -> Column:
