@@ -121,3 +121,15 @@ def check_trailers(lines: DataFrame, prefix: str = "trailer") -> DataFrame:
         complete.alias("complete"),
         F.coalesce(complete & (declared_count == F.col("other_lines")), F.lit(False)).alias("count_ok"),
     )
+
+
+def stage_table(df: DataFrame, partitions: int, cache: bool = True) -> DataFrame:
+    """Spread a table over ``partitions`` and optionally keep it for repeated
+    use (memory, spilling to disk).  Rows do not change.  The caller releases
+    it with ``unpersist()``."""
+    out = df.repartition(partitions)
+    if cache:
+        from pyspark import StorageLevel
+
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    return out

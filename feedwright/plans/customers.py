@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.rules import PROFESSION_SYNONYMS, UNKNOWN_PROFESSION
 from feedwright.functions.text import categorize, display_name, empty_to_null, merge_fields, normalize_name, salted_sha256, strict_int
-from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values
+from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values, strip_trailer
 from feedwright.operators.enrich import add_surrogate_key, curate, enrich_customers, keep_customers, spread_by_pattern
-from feedwright.plans.common import feed, output_dir
+from feedwright.plans.common import feed, output_dir, table_name
+from feedwright.sinks.tables import save_table
 from feedwright.sinks.files import write_single_file
 from feedwright.sources.delimited import (
     CUSTOMER_DECLARED_SCHEMA,
@@ -71,10 +72,14 @@ def cleanse_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Curated customer rows.  The per-file trailer verdicts are computed from
-    the same lines by ``check_customer_trailers``; trailer lines never reach
-    curation because they do not have five fields."""
-    return curated_customers(customer_lines(spark, root))
+    """Curated customer rows.
+
+    The job first records a trailer verdict per feed file (published as a
+    table, so an operator can hold back incomplete feeds), removes trailer
+    lines, and curates the rest; null keys are dropped during cleansing."""
+    lines = customer_lines(spark, root)
+    save_table(check_trailers(lines), table_name("customer_feed_trailers"))
+    return curated_customers(strip_trailer(lines))
 
 
 def customer_stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -175,3 +175,26 @@ def test_single_file_export_keeps_sort_order(spark, make_lines, tmp_path):
 def test_no_python_evaluation_in_curation(make_lines):
     plan = C.curated_customers(make_lines(DIRTY))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sql_form_of_curation_agrees_with_api(spark, make_lines):
+    from feedwright.operators.sql import curate_in_sql
+
+    lines = make_lines(DIRTY + ["9,\t gus,lee-McKay ,30, Judge ", "10,,Stone,30,Judge"])
+    api = sorted(map(repr, C.curated_customers(lines).collect()))
+    sql = sorted(map(repr, curate_in_sql(spark, C.cleansed_customers(lines)).collect()))
+    assert api == sql
+
+
+def test_stage_table_keeps_rows(spark, make_lines):
+    from pyspark.sql import functions as F
+
+    from feedwright.operators.cleanse import stage_table
+
+    df = C.cleansed_customers(make_lines(DIRTY))
+    staged = stage_table(df, 4)
+    try:
+        assert staged.select(F.spark_partition_id()).distinct().count() <= 4
+        assert sorted(map(repr, staged.collect())) == sorted(map(repr, df.collect()))
+    finally:
+        staged.unpersist()
