@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from feedwright.functions.dates import parse_date, parse_timestamp
 from feedwright.functions.text import strict_int
+from feedwright.sources.feeds import materialize
 
 NUMBER = r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _NEVER = "\u0000"
@@ -155,7 +156,7 @@ def keep_well_formed(staged: DataFrame, cols: Sequence[Column], good: Column, mo
     ``good``; ``PERMISSIVE`` keeps every line with misfit values NULL."""
     mode = mode.upper()
     if mode == "PERMISSIVE":
-        return staged.select(*cols)
+        return materialize(staged.select(*cols))
     row = F.array(F.struct(*cols))
     if mode == "DROPMALFORMED":
         rows = F.when(good, row)
@@ -196,4 +197,4 @@ def parse_by_header(
         raw = F.when(pos > 0, F.try_element_at(F.col("_v"), pos))
         out.append(_as_null(raw, dialect).alias(name))
     kept = [k for k in keep if k != "feed_file"] + (["feed_file"] if "feed_file" in keep else [])
-    return staged.select(*kept, *out)
+    return materialize(staged.select(*kept, *out))

@@ -70,3 +70,14 @@ def write_as_files(lines: DataFrame, root: str) -> None:
         .partitionBy("source_file")
         .text(root)
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """The same rows and columns, computed once.
+
+    The optimizer pushes a later filter below the projection that computed
+    its columns by substituting their expressions into the filter, which would
+    repeat an expensive parse (``from_json``, ``from_csv``) once per reference.
+    Passing the row through a one-element generator keeps such filters above
+    it, so each line is parsed once."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
