@@ -220,3 +220,10 @@ def export_sorted_customers(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, "customers_sorted")
     write_single_file(cur.orderBy("custid"), path, "json")
     return spark.read.schema(cur.schema).json(path)
+
+
+def customer_feed_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected customer lines counted per feed file and reason, to spot a
+    broken upstream export (one partial aggregation over the rejects)."""
+    rejects = reject_lines(customer_lines(spark, root))
+    return rejects.groupBy("feed_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
