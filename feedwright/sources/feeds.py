@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ["feed_file", "line_no", "line"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-spread an input that arrives in fewer splits than the session
-    has cores (e.g. one large row group), so per-row parsing runs on all cores.
+def spread(lines: DataFrame) -> DataFrame:
+    """Hash-spread feed lines that arrive in fewer splits than the session has
+    cores (e.g. one large row group), so per-line parsing runs on all cores.
 
-    An input that already has at least that many splits, as any large input
-    does, is returned unchanged: no shuffle is added at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Round-robin: needs no column, so column pruning still reaches the scan.
-    return df.repartition(target)
+    Lines are hashed by their own text, which every parse reads anyway, so
+    column pruning is unaffected and no sort is needed for repeatable
+    placement.  Input that already has at least that many splits, as any
+    large input does, is returned unchanged: no shuffle is added at scale."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "line")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +38,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table_at(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def is_blank(line: Column | str = "line") -> Column:
