@@ -420,3 +420,20 @@ def txn_resend_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(changed).alias("amount_changed"),
         F.count_distinct("txnid").alias("resent_ids"),
     )
+
+
+def append_txn_batches(spark: SparkSession, root: str, stop_after: int | None = 1) -> DataFrame:
+    """Load transactions into a catalog table in daily arrival batches.
+
+    The load stops after ``stop_after`` commits, as a stopped run would, and
+    is then run again: the second run resumes after the recorded batches
+    (re-running the last one, which replaces it) and loads the rest.  Returns
+    the table's rows."""
+    from feedwright.operators.batches import load_in_batches
+
+    source = txns(spark, root).withColumn("ingest_date", F.to_date("ingest_ts"))
+    name, control = table_name("txns_batches"), table_name("txns_batches_done")
+    base = output_dir(spark, "txn_batches")
+    load_in_batches(spark, source, name, "ingest_date", control, base, max_commits=stop_after)
+    load_in_batches(spark, source, name, "ingest_date", control, base)
+    return spark.table(name).select(*TXN_COLUMNS)

@@ -1,0 +1 @@
+SELECT * FROM txns

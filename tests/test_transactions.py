@@ -148,3 +148,20 @@ def test_recency_feed_with_split_customers(spark, make_lines):
     a = sorted((tuple(r) for r in T.recency_feed(wide).collect()), key=repr)
     b = sorted((tuple(r) for r in T.recency_feed(wide, max_group_rows=1).collect()), key=repr)
     assert a == b
+
+
+def test_batch_load_restarts_without_loss_or_doubles(spark):
+    from feedwright.operators.batches import finished_batches, load_in_batches
+    from feedwright.workspace import run_dir, unique_name
+
+    t = make_txns(spark).withColumn("ingest_date", F.to_date("ingest_ts"))
+    name, control, base = unique_name("batches"), unique_name("batches_done"), run_dir(spark, "batches")
+    assert load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2, max_commits=1) == 1
+    load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2, max_commits=1)
+    load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2)
+    assert len(finished_batches(spark, control)) == 7
+    # Losing the record of finished batches re-runs them all: each batch is
+    # replaced, never added to.
+    load_in_batches(spark, t, name, "ingest_date", unique_name("batches_done"), base, rows_per_commit=3)
+    got = sorted(map(repr, spark.table(name).select(*T.TXN_COLUMNS).collect()))
+    assert got == sorted(map(repr, make_txns(spark).collect()))
