@@ -155,3 +155,132 @@ def test_identity_clusters_match_union_find(spark, root):
     got = {(r.feed_file, r.line_no): (r.cluster_file, r.cluster_line, r.cluster_size)
            for r in contacts.contact_identity_clusters(spark, root).collect()}
     assert got == want
+
+
+def test_calendar_features_match_python(spark, root):
+    import calendar
+
+    feats = sales.sales_date_features(spark, root).collect()
+    as_of = dt.date(2025, 7, 1)
+    assert feats
+    for r in feats:
+        d = r.dt
+        assert r.load_dt == as_of and r.days_since_2021 == (as_of - dt.date(2021, 1, 1)).days
+        if d is None:
+            assert r.month is None and r.next_sunday is None and r.dt_text is None
+            continue
+        assert r.dt_text == d.strftime("%m-%d-%Y")
+        assert r.months_since_2021 == round((d.year - 2021) * 12 + d.month - 1 + (d.day - 1) / 31, 8)
+        assert (r.month, r.year, r.day, r.dayofyear) == (d.month, d.year, d.day, d.timetuple().tm_yday)
+        assert r.dayofweek == (d.isoweekday() % 7) + 1
+        assert r.weekofyear == d.isocalendar()[1]
+        assert r.date_add == d + dt.timedelta(days=4) and r.date_sub == d - dt.timedelta(days=4)
+        assert r.next_sunday == d + dt.timedelta(days=7 - (d.isoweekday() % 7) if d.isoweekday() != 7 else 7)
+        for months, got in ((3, r.add_months), (-3, r.sub_months)):
+            m = d.month - 1 + months
+            y, m = d.year + m // 12, m % 12 + 1
+            assert got == dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
+
+
+def test_current_prices_match_python(spark, root):
+    rows = [r for r in python_sales(root, "sales_feed", "\\", False, False) if r[0] is not None]
+    best = {}
+
+    def rank(r):
+        def desc_num(x):  # larger first; NaN largest, NULL smallest
+            if x is None:
+                return (2, 0)
+            return (0, 0) if math.isnan(x) else (1, -x)
+
+        return (
+            (1, 0) if r[4] is None else (0, -r[4].toordinal()),
+            (1, 0) if r[5] is None else (0, -r[5].toordinal()),
+            desc_num(r[3]), desc_num(r[2]),
+            (0, "") if r[1] is None else (1, r[1]),
+        )
+
+    for r in rows:
+        pid = r[0].strip(" ")
+        if pid not in best or rank(r) < rank(best[pid]):
+            best[pid] = r
+    want = {k: (v[1], v[2], v[3], v[4]) for k, v in best.items()}
+    got = {r.productId: (r.productName, r.stdCost, r.stdPrice, r.effDt) for r in sales.current_product_prices(spark, root).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert key(got[k]) == key(want[k]), k
+
+
+def test_bid_summaries_match_python(spark, root):
+    from feedwright.plans import bids
+
+    parsed = [r for r in bids.ingest_auction_bids(spark, root).collect() if r.corrupt_record is None and r.auctionid is not None]
+    groups = {}
+    for r in parsed:
+        groups.setdefault(r.auctionid, []).append(r)
+    summary = {r.auctionid: r for r in bids.bid_auction_summary(spark, root).collect()}
+    assert set(summary) == set(groups)
+    for a, rs in groups.items():
+        s = summary[a]
+        vals = [r.bid for r in rs if r.bid is not None]
+        times = [r.bidtime for r in rs if r.bidtime is not None]
+        assert s.n_bids == len(rs) and s.n_bidders == len({r.bidder for r in rs if r.bidder is not None})
+        assert (s.max_bid, s.min_bid) == ((max(vals), min(vals)) if vals else (None, None))
+        assert (s.first_bidtime, s.last_bidtime) == ((min(times), max(times)) if times else (None, None))
+    win = {r.auctionid: (r.bid, r.bidtime, r.bidder) for r in bids.winning_bids(spark, root).collect()}
+    for a, rs in groups.items():
+        cands = [r for r in rs if r.bid is not None]
+        if not cands:
+            assert a not in win
+            continue
+        top = max(r.bid for r in cands)
+        cands = [r for r in cands if r.bid == top]
+        cands.sort(key=lambda r: ((r.bidtime is None, r.bidtime or 0), (r.bidder is None, r.bidder or "")))
+        assert win[a] == (cands[0].bid, cands[0].bidtime, cands[0].bidder)
+
+
+def test_email_dedup_matches_python(spark, root):
+    groups = {}
+    for _, _, rec in python_contacts(root):
+        if rec["email"] is not None:
+            groups.setdefault(rec["email"].strip(" ").lower(), []).append(rec)
+    got = {r.email_norm: r for r in contacts.contacts_dedup_by_email(spark, root).collect()}
+    assert set(got) == set(groups)
+    for k, recs in groups.items():
+        recs.sort(key=lambda x: tuple((x[c] is None, x[c] or "") for c in ("last_name", "first_name", "phone1")))
+        first = recs[0]
+        assert (got[k].n_rows, got[k].first_name, got[k].last_name, got[k].phone1) == (
+            len(recs), first["first_name"], first["last_name"], first["phone1"])
+
+
+def test_approximations_within_bounds(spark, root):
+    from feedwright.plans import transactions
+
+    t = pq.read_table(os.path.join(root, "txns.parquet")).to_pylist()
+    exact = {}
+    for r in t:
+        exact.setdefault(r["city"], set())
+        if r["cid"] is not None:
+            exact[r["city"]].add(r["cid"])
+    approx = {r.city: r.approx_customers for r in transactions.approx_distinct_customers_by_city(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for c, ids in exact.items():
+        n = len(ids)
+        assert abs(approx[c] - n) <= (2 if n < 20 else 0.1 * n)
+    amounts = {}
+    for r in t:
+        amounts.setdefault(r["category"], [])
+        if r["amt"] is not None and not math.isnan(r["amt"]):
+            amounts[r["category"]].append(r["amt"])
+    qs = {r.category: r for r in transactions.approx_amount_quantiles_by_category(spark, root).collect()}
+    assert set(qs) == set(amounts)
+    for c, vals in amounts.items():
+        vals.sort()
+        n = len(vals)
+        row = qs[c]
+        if n == 0:
+            assert row.p50 is None
+            continue
+        for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n
