@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import digits_only, strict_int
 from feedwright.operators.graph import connected_components
-from feedwright.plans.common import feed
+from feedwright.plans.common import feed, table_name
+from feedwright.sinks.tables import save_table
 from feedwright.sources.csv_lines import CsvDialect, header_names, parse_by_header
 from feedwright.sources.feeds import data_lines, is_header
 
@@ -44,7 +45,13 @@ def contact_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def ingest_contact_files(spark: SparkSession, root: str) -> DataFrame:
-    return contact_rows(feed(spark, root, "contact_feed")).select(*CONTACT_COLUMNS)
+    """All contact files of all folders as one table.  Each file's header is
+    checked against the standard names first and the verdicts published as a
+    table; values are then matched to the standard columns by each file's own
+    header."""
+    lines = feed(spark, root, "contact_feed")
+    save_table(header_checks(lines), table_name("contact_header_checks"))
+    return contact_rows(lines).select(*CONTACT_COLUMNS)
 
 
 def check_contact_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +66,7 @@ def contacts_dedup_by_email(spark: SparkSession, root: str) -> DataFrame:
     """One row per normalised e-mail with its row count and the names and
     phone of its first row (by last, first name and phone, nulls last).  One
     partial aggregation, so a heavily shared address stays cheap."""
-    rows = ingest_contact_files(spark, root).where(F.col("email").isNotNull())
+    rows = contact_rows(feed(spark, root, "contact_feed")).where(F.col("email").isNotNull())
     first = F.min(
         F.struct(
             F.col("last_name").isNull(), F.col("last_name"),
