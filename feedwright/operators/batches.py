@@ -80,7 +80,8 @@ def load_in_batches(
     for run in plan_commits(sizes, rows_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
-        chunk = source.where(F.col(batch_col).isin(list(run)))
+        # One writer per batch partition, many batches written in parallel.
+        chunk = source.where(F.col(batch_col).isin(list(run))).repartition(batch_col)
         overwrite_partitions(spark, chunk, table)
         stamp = dt.datetime.now()
         spark.createDataFrame([(b, stamp) for b in run], schema).write.insertInto(control)
