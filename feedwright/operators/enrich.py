@@ -70,8 +70,10 @@ def spread_by_pattern(df: DataFrame, col: str, patterns: Mapping[str, str]) -> D
 
 
 def mask_column(df: DataFrame, col: str, output: str, salt: str) -> DataFrame:
-    """Replace a clear-text column with its salted SHA-256 digest."""
-    return df.withColumn(output, salted_sha256(col, salt)).drop(col) if output != col else df.withColumn(col, salted_sha256(col, salt))
+    """Replace a clear-text column with its salted SHA-256 digest in
+    ``output``; the clear column is dropped."""
+    masked = df.withColumn(output, salted_sha256(col, salt))
+    return masked if output == col else masked.drop(col)
 
 
 def add_surrogate_key(df: DataFrame, name: str = "surrogate_key") -> DataFrame:

@@ -273,7 +273,7 @@ def validate_txns(spark: SparkSession, root: str) -> DataFrame:
     tables are views of that write."""
     checked = validate(txns(spark, root))
     path = output_dir(spark, "validated_txns")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
     spark.catalog.createTable(table_name("txns_clean"), path=f"{path}/valid=true", source="parquet")
     spark.catalog.createTable(table_name("txns_quarantine"), path=f"{path}/valid=false", source="parquet")
     return spark.read.parquet(path).select(*TXN_COLUMNS, "errors", F.col("valid").cast("boolean").alias("valid"))
