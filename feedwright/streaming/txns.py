@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.plans.transactions import TXN_COLUMNS, event_date, first_versions
+from feedwright.plans.transactions import TXN_COLUMNS, VERSION_FIELDS, event_date
+
+# Version order after arrival time: the other fields in column order.
+VERSION_ORDER = VERSION_FIELDS
 from feedwright.streaming.runner import (
     BATCH_COLUMN,
     for_each_batch,
@@ -46,20 +49,27 @@ def txn_stream(spark: SparkSession, landing: str, max_files: int | None = None)
 def dedup_first_versions(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Emit each txnid once: the first version to arrive.
 
-    Within a micro-batch the earliest version wins (ties broken by the other
-    fields); ids emitted by earlier batches are removed with an anti join
-    against the output's id column.  A replayed batch replaces its own output
-    and sees only earlier batches, so restarts neither repeat nor lose ids."""
+    A streaming aggregate keeps, per txnid, its smallest version (by arrival
+    time, then the other fields, nulls smallest) and the trigger times of the
+    first and latest micro-batch that carried it; that state is the set of
+    seen ids and lives in the checkpoint.  Each micro-batch emits only the ids
+    first seen in it.  Trigger times are recorded with the batch's offsets, so
+    a replayed batch emits the same rows, and it replaces its own output
+    folder: restarts neither repeat nor lose ids."""
+    version = F.struct(F.col("ingest_ts"), *[F.col(c) for c in VERSION_ORDER])
+    rows = txn_stream(spark, landing).select("txnid", version.alias("_v"), F.current_timestamp().alias("_seen"))
+    agg = rows.groupBy("txnid").agg(
+        F.min("_v").alias("_v"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        firsts = first_versions(df)
-        seen = read_batches(spark, output, before=batch_id)
-        if seen is not None:
-            ids = seen.select("txnid")
-            firsts = firsts.join(ids, "txnid", "left_anti")
-        write_batch(firsts.select(*TXN_COLUMNS), output, batch_id)
-
-    run_available(txn_stream(spark, landing).writeStream.foreachBatch(for_each_batch(batch)), checkpoint)
+        new = df.where(F.col("_first_seen") == F.col("_last_seen"))
+        write_batch(new.select("txnid", *[F.col("_v").getField(c).alias(c) for c in TXN_COLUMNS[1:]]), output, batch_id)
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
+    run_available(writer, checkpoint)
 
 
 def read_first_versions(spark: SparkSession, output: str) -> DataFrame:
