@@ -13,10 +13,9 @@ VERSION_ORDER = VERSION_FIELDS
 from feedwright.streaming.runner import (
     BATCH_COLUMN,
     for_each_batch,
+    latest_per_key,
     read_batches,
-    read_snapshot,
     run_available,
-    upsert_snapshot,
     write_batch,
 )
 
@@ -83,8 +82,11 @@ def read_first_versions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _upsert_query(spark: SparkSession, aggregated: DataFrame, keys: list[str], output: str, checkpoint: str) -> None:
+    """Run an update-mode aggregation whose changed groups are appended to a
+    change log per micro-batch (a replayed batch replaces its own entry)."""
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(spark, df, output, keys, batch_id)
+        write_batch(df, output, batch_id)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
     run_available(writer, checkpoint)
@@ -93,7 +95,7 @@ def _upsert_query(spark: SparkSession, aggregated: DataFrame, keys: list[str], o
 def city_daily_spend_stream(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
     """Counts and totals per city and event date over the whole stream, late
     rows included; the aggregation state lives in the checkpoint and each
-    batch's changed groups replace their rows in the output table."""
+    batch's changed groups supersede their earlier rows in the output."""
     rows = txn_stream(spark, landing).select("city", "amt", event_date("dt").alias("event_date"))
     agg = rows.where(F.col("event_date").isNotNull()).groupBy("city", "event_date").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amt").alias("total_amt")
@@ -105,7 +107,9 @@ CITY_DAILY_SCHEMA = "city string, event_date date, txn_count bigint, total_amt d
 
 
 def read_city_daily(spark: SparkSession, output: str) -> DataFrame:
-    return read_snapshot(spark, output, CITY_DAILY_SCHEMA).select("city", "event_date", "txn_count", "total_amt")
+    return latest_per_key(spark, output, ["city", "event_date"], CITY_DAILY_SCHEMA).select(
+        "city", "event_date", "txn_count", "total_amt"
+    )
 
 
 def running_spend_stream(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
@@ -119,7 +123,7 @@ RUNNING_SCHEMA = "cid bigint, txn_count bigint, total_amt double"
 
 
 def read_running_spend(spark: SparkSession, output: str) -> DataFrame:
-    return read_snapshot(spark, output, RUNNING_SCHEMA).select("cid", "txn_count", "total_amt")
+    return latest_per_key(spark, output, ["cid"], RUNNING_SCHEMA).select("cid", "txn_count", "total_amt")
 
 
 # -- event-time aggregation with a watermark -------------------------------------
