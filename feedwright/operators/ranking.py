@@ -57,6 +57,7 @@ def rank_within_split(
     output: str,
     max_group_rows: int = 2_000_000,
     max_hot_keys: int = 100_000,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``rank_within`` that never numbers more than about ``max_group_rows``
     rows of one key in one task.
@@ -69,10 +70,12 @@ def rank_within_split(
     each slice is numbered locally, and a slice's offset is the row count of
     the earlier slices of its key.  Only the hot-key list (at most
     rows / ``max_group_rows`` entries, and checked against ``max_hot_keys``)
-    and the per-slice counts are broadcast."""
+    and the per-slice counts are broadcast.  ``key_counts`` (keys and ``_n``)
+    may be supplied when the row count per key is cheaper to get another way,
+    e.g. as a product of per-side counts for a join result."""
     from feedwright.workspace import shared_dir
 
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = key_counts if key_counts is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > max_group_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("_n").alias("rows")).first()
     n_hot, hot_rows = stats["k"], stats["rows"]

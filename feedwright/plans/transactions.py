@@ -80,12 +80,26 @@ def recency_order() -> list[Column]:
 MAX_ROWS_PER_CUSTOMER_TASK = 2_000_000
 
 
-def recency_feed(wide: DataFrame, max_group_rows: int = MAX_ROWS_PER_CUSTOMER_TASK) -> DataFrame:
+def recency_feed(wide: DataFrame, max_group_rows: int = MAX_ROWS_PER_CUSTOMER_TASK,
+                 key_counts: DataFrame | None = None) -> DataFrame:
     """Number each customer's rows from 1, newest first."""
-    ranked = rank_within_split(wide, ["custid"], recency_order(), "transorder", max_group_rows)
+    ranked = rank_within_split(wide, ["custid"], recency_order(), "transorder", max_group_rows, key_counts=key_counts)
     return ranked.select(*RECENCY_COLS)
 
 
+def pair_counts(curated: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Rows per customer of the customer-transaction join, as the product of
+    each side's count per id: two partial aggregations instead of the join."""
+    left = curated.groupBy("custid").agg(F.count(F.lit(1)).alias("_l"))
+    right = (
+        transactions.where(F.col("cid").isNotNull())
+        .groupBy("cid")
+        .agg(F.count(F.lit(1)).alias("_r"))
+    )
+    joined = left.join(right, left["custid"].cast("bigint") == right["cid"])
+    return joined.select("custid", (F.col("_l") * F.col("_r")).alias("_n"))
+
+
 def spend_report(curated: DataFrame, transactions: DataFrame, threshold: float = 500.0) -> DataFrame:
     """Total and mean amount per city, category, profession and payment type
     over customer-transaction pairs, groups above ``threshold``.
@@ -155,7 +169,8 @@ def customer_txn_wide_table(spark: SparkSession, root: str) -> DataFrame:
 def customer_recency_feed(spark: SparkSession, root: str) -> DataFrame:
     """Numbered transactions per customer, newest first, published as one
     JSON-lines file and returned read back."""
-    feed_df = recency_feed(wide_table(curated_customers(customer_lines(spark, root)), txns(spark, root)))
+    curated, transactions = curated_customers(customer_lines(spark, root)), txns(spark, root)
+    feed_df = recency_feed(wide_table(curated, transactions), key_counts=pair_counts(curated, transactions))
     path = output_dir(spark, "recency_feed")
     write_single_file(feed_df, path, "json")
     return spark.read.schema(feed_df.schema).json(path)
@@ -192,7 +207,7 @@ def rank_recency_for_listed(spark: SparkSession, root: str) -> DataFrame:
     (the filter reaches the scan and the join)."""
     curated = curated_customers(customer_lines(spark, root)).where(F.col("custid").isin(LISTED_CUSTOMERS))
     transactions = txns(spark, root).where(F.col("cid").isin(LISTED_CUSTOMERS))
-    return recency_feed(wide_table(curated, transactions))
+    return recency_feed(wide_table(curated, transactions), key_counts=pair_counts(curated, transactions))
 
 
 def nth_recent_txn(spark: SparkSession, root: str, n: int = 2) -> DataFrame:

@@ -165,3 +165,14 @@ def test_batch_load_restarts_without_loss_or_doubles(spark):
     load_in_batches(spark, t, name, "ingest_date", unique_name("batches_done"), base, rows_per_commit=3)
     got = sorted(map(repr, spark.table(name).select(*T.TXN_COLUMNS).collect()))
     assert got == sorted(map(repr, make_txns(spark).collect()))
+
+
+def test_pair_counts_equal_join_counts(spark, make_lines):
+    cur = T.curated_customers(make_lines(CUSTOMERS + ["2,Ben,Reed,52,Pilot 2"]))
+    t = make_txns(spark)
+    want = {r.custid: r["count"] for r in T.wide_table(cur, t).groupBy("custid").count().collect()}
+    got = {r.custid: r._n for r in T.pair_counts(cur, t).collect()}
+    assert got == want
+    a = sorted(map(repr, T.recency_feed(T.wide_table(cur, t), max_group_rows=2, key_counts=T.pair_counts(cur, t)).collect()))
+    b = sorted(map(repr, T.recency_feed(T.wide_table(cur, t)).collect()))
+    assert a == b
