@@ -52,16 +52,16 @@ def cleanse(
     collapsed, so rows made equal by a replacement collapse too."""
     defaults = {"custprofession": UNKNOWN_PROFESSION} if defaults is None else defaults
     mappings = {"custprofession": PROFESSION_SYNONYMS} if mappings is None else mappings
-    out = drop_null_keys(df, keys)
-    out = out.withColumns(
-        {c: replace_values(F.coalesce(F.col(c), F.lit(defaults[c])) if c in defaults else F.col(c), m) for c, m in mappings.items()}
-    )
-    rest = {c: v for c, v in defaults.items() if c not in mappings}
-    if rest:
-        out = fill_defaults(out, rest)
+    out = fill_defaults(drop_null_keys(df, keys), defaults)
+    out = standardize_values_per_column(out, mappings)
     return dedup_rows(out)
 
 
+def standardize_values_per_column(df: DataFrame, mappings: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Apply one replacement mapping per column (all in one projection)."""
+    return df.withColumns({c: replace_values(c, m) for c, m in mappings.items()})
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep rows with a value in every column."""
     return df.na.drop(how="any")
