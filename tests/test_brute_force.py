@@ -284,3 +284,115 @@ def test_approximations_within_bounds(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n
+
+
+def test_profile_matches_python(spark, root):
+    rows = python_sales(root, "sales_feed", "\\", False, False)
+    r = sales.profile_sales_feed(spark, root).first()
+    prices = [x[3] for x in rows if x[3] is not None]
+    costs = [x[2] for x in rows if x[2] is not None]
+    assert r.n_rows == len(rows)
+    assert r.padded_ids == sum(1 for x in rows if x[0] is not None and len(x[0]) > len(x[0].strip(" ")))
+    finite = [p for p in prices if not math.isnan(p)]
+    assert math.isclose(r.sum_price_not_nan, sum(finite), rel_tol=1e-9)
+    assert math.isnan(r.sum_price) == any(math.isnan(p) for p in prices)
+    assert math.isnan(r.sum_cost) == any(math.isnan(c) for c in costs)
+
+
+def _mixed(text):
+    if text is None:
+        return None
+    if len(text) == 5:
+        y, m, d = "1999", text[0:2], text[3:5]
+    else:
+        y, m, d = text[6:10], text[0:2], text[3:5]
+    if not (re.fullmatch(r"[0-9]{2}", m) and re.fullmatch(r"[0-9]{2}", d) and re.fullmatch(r"[0-9]{4}", y)):
+        return None
+    try:
+        return dt.date(int(y), int(m), int(d))
+    except ValueError:
+        return None
+
+
+def test_standardized_dates_match_python(spark, root):
+    rows = python_sales(root, "sales_dt_feed", "~", True, True)
+    want = []
+    for r in rows:
+        text = r[5]
+        strict = real_date(text, "%m-%d-%Y", r"[0-9]{2}-[0-9]{2}-[0-9]{4}") if text is not None else None
+        d = strict.date() if strict else None
+        want.append(key((r[0], text, d.isoformat() if d else None, d, _mixed(text))))
+    got = [key((r.productId, r.dt_text, r.dt_iso, r.dt_date, r.dt_mixed)) for r in sales.standardize_sales_dates(spark, root).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_inferred_feed_matches_python(spark, root):
+    from feedwright.plans import customers
+
+    lines = [r["line"] for r in feed_lines(root, "customer_feed") if r["line"] != ""]
+    cols = [[(l.split(",") + [None] * 5)[i] for l in lines] for i in range(5)]
+
+    def fits_int(v, lo, hi):
+        return re.fullmatch(r"[+-]?[0-9]+", v) is not None and lo <= int(v) <= hi
+
+    def kind(values):
+        present = [v for v in values if v not in (None, "")]
+        if all(fits_int(v, -2**31, 2**31 - 1) for v in present):
+            return "int"
+        if all(fits_int(v, -2**63, 2**63 - 1) for v in present):
+            return "bigint"
+        return "string"
+
+    df = customers.customer_feed_inferred(spark, root)
+    types = [t for _, t in df.dtypes]
+    for i, values in enumerate(cols):
+        assert types[i] in (kind(values), "double"), (i, types[i])
+    assert df.count() == len(lines)
+
+
+def lenient_json(line):
+    """Plain-Python reading of the lenient bid lines (unquoted keys, single
+    quotes, leading zeros); None when the line is not one object."""
+    import decimal
+    import json
+
+    text = re.sub(r"([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)\s*:", r'\1"\2":', line)
+    text = re.sub(r"'([^'\\]*)'", r'"\1"', text)
+    text = re.sub(r"(:\s*)0+([0-9])", r"\1\2", text)
+    try:
+        obj = json.loads(text, parse_float=decimal.Decimal)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def test_bids_match_python(spark, root):
+    import decimal
+
+    from feedwright.plans import bids
+
+    want = []
+    for r in feed_lines(root, "bid_feed"):
+        line = r["line"]
+        if line == "":
+            continue
+        obj = lenient_json(line)
+        rec = None
+        if obj is not None:
+            try:
+                bid = obj.get("bid")
+                bid = None if bid is None else decimal.Decimal(str(bid)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+                bt = obj.get("bidtime")
+                bt = None if bt is None else decimal.Decimal(str(bt)).quantize(decimal.Decimal("0.00001"), decimal.ROUND_HALF_UP)
+                rate = obj.get("bidderrate")
+                if rate is not None and (not isinstance(rate, int) or isinstance(rate, bool)):
+                    raise ValueError
+                aid, bidder = obj.get("auctionid"), obj.get("bidder")
+                if any(v is not None and not isinstance(v, str) for v in (aid, bidder)):
+                    raise ValueError
+                rec = (aid, bid, bt, bidder, rate, None)
+            except (ValueError, decimal.InvalidOperation):
+                rec = None
+        want.append(repr(rec if rec is not None else (None, None, None, None, None, line)))
+    got = [repr(tuple(r)) for r in bids.ingest_auction_bids(spark, root).collect()]
+    assert sorted(got) == sorted(want)
