@@ -148,6 +148,7 @@ def read_delimited(
     mode: str = "PERMISSIVE",
     sep: str = ",",
     enforce_not_null: bool = False,
+    null_whole_row: bool = False,
 ) -> DataFrame:
     """Read unquoted delimited lines against ``schema``.
 
@@ -156,7 +157,9 @@ def read_delimited(
     that do not fit their type.  ``DROPMALFORMED`` drops lines whose field count
     differs from the schema or that hold a non-empty field not fitting its type;
     ``FAILFAST`` raises on the first such line.  Empty fields are NULL in every
-    mode.  With ``enforce_not_null`` rows with a NULL in a non-nullable field are
+    mode.  With ``null_whole_row`` a PERMISSIVE read nulls every field of a
+    line holding a value that does not fit its type (short or long lines keep
+    their values).  With ``enforce_not_null`` rows with a NULL in a non-nullable field are
     dropped afterwards, as a reader alone does not enforce nullability."""
     from feedwright.sources.csv_lines import keep_well_formed
 
@@ -164,9 +167,12 @@ def read_delimited(
     staged = lines.where(F.col("line") != "").select(parts.alias("_f"))
     width = len(schema.fields)
     cols = [typed_field(_field(F.col("_f"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    good = F.size("_f") == width
+    fits = F.lit(True)
     for i, f in enumerate(schema.fields):
-        good = good & F.coalesce(field_fits(_field(F.col("_f"), i), f.dataType), F.lit(True))
+        fits = fits & F.coalesce(field_fits(_field(F.col("_f"), i), f.dataType), F.lit(True))
+    good = (F.size("_f") == width) & fits
+    if null_whole_row and mode.upper() == "PERMISSIVE":
+        cols = [F.when(fits, c).alias(f.name) for c, f in zip(cols, schema.fields)]
     out = keep_well_formed(staged, cols, good, mode, "malformed record in delimited feed")
     if enforce_not_null:
         required = [f.name for f in schema.fields if not f.nullable]

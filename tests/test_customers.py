@@ -198,3 +198,14 @@ def test_stage_table_keeps_rows(spark, make_lines):
         assert sorted(map(repr, staged.collect())) == sorted(map(repr, df.collect()))
     finally:
         staged.unpersist()
+
+
+def test_permissive_can_null_whole_rows(make_lines):
+    from feedwright.sources.delimited import CUSTOMER_SCHEMA, read_delimited
+
+    lines = make_lines(["1,a,b,10,x", "bad,e,f,50,v", "4,d"])
+    rows = {r.custfname: r for r in read_delimited(lines, CUSTOMER_SCHEMA, "PERMISSIVE").collect()}
+    assert rows["e"].custage == 50
+    whole = read_delimited(lines, CUSTOMER_SCHEMA, "PERMISSIVE", null_whole_row=True).collect()
+    assert sorted(map(tuple, whole), key=repr) == sorted(
+        [(1, "a", "b", 10, "x"), (None, None, None, None, None), (4, "d", None, None, None)], key=repr)
