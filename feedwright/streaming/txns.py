@@ -12,6 +12,8 @@ from feedwright.plans.transactions import TXN_COLUMNS, VERSION_FIELDS, event_dat
 VERSION_ORDER = VERSION_FIELDS
 from feedwright.streaming.runner import (
     BATCH_COLUMN,
+    latest_base,
+    compact_change_log,
     for_each_batch,
     latest_per_key,
     read_batches,
@@ -81,12 +83,21 @@ def read_first_versions(spark: SparkSession, output: str) -> DataFrame:
 # -- running aggregates kept as a keyed output table -----------------------------
 
 
-def _upsert_query(spark: SparkSession, aggregated: DataFrame, keys: list[str], output: str, checkpoint: str) -> None:
+# Micro-batches between compactions of an aggregate's change log.
+COMPACT_EVERY = 50
+
+
+def _upsert_query(
+    spark: SparkSession, aggregated: DataFrame, keys: list[str], output: str, checkpoint: str, schema: str
+) -> None:
     """Run an update-mode aggregation whose changed groups are appended to a
-    change log per micro-batch (a replayed batch replaces its own entry)."""
+    change log per micro-batch (a replayed batch replaces its own entry); the
+    log is compacted every COMPACT_EVERY batches."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, output, batch_id)
+        if batch_id and batch_id % COMPACT_EVERY == 0 and latest_base(spark, output) != batch_id:
+            compact_change_log(spark, output, keys, schema, batch_id)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
     run_available(writer, checkpoint)
@@ -100,7 +111,7 @@ def city_daily_spend_stream(spark: SparkSession, landing: str, output: str, chec
     agg = rows.where(F.col("event_date").isNotNull()).groupBy("city", "event_date").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amt").alias("total_amt")
     )
-    _upsert_query(spark, agg, ["city", "event_date"], output, checkpoint)
+    _upsert_query(spark, agg, ["city", "event_date"], output, checkpoint, CITY_DAILY_SCHEMA)
 
 
 CITY_DAILY_SCHEMA = "city string, event_date date, txn_count bigint, total_amt double"
@@ -116,7 +127,7 @@ def running_spend_stream(spark: SparkSession, landing: str, output: str, checkpo
     """Running count and total per customer."""
     rows = txn_stream(spark, landing).where(F.col("cid").isNotNull())
     agg = rows.groupBy("cid").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amt").alias("total_amt"))
-    _upsert_query(spark, agg, ["cid"], output, checkpoint)
+    _upsert_query(spark, agg, ["cid"], output, checkpoint, RUNNING_SCHEMA)
 
 
 RUNNING_SCHEMA = "cid bigint, txn_count bigint, total_amt double"

@@ -57,3 +57,16 @@ def test_first_versions_across_arrivals(spark):
     S.dedup_first_versions(spark, landing, out, chk)
     got = sorted((r.txnid, r.amt) for r in S.read_first_versions(spark, out).collect())
     assert got == [(1, 9.0), (2, 3.0), (3, 4.0)]
+
+
+def test_change_log_compaction_keeps_latest_rows(spark):
+    from feedwright.streaming.runner import compact_change_log, latest_per_key, write_batch
+
+    base = run_dir(spark, "compact-test")
+    schema = "k string, v bigint"
+    write_batch(spark.createDataFrame([("a", 1), (None, 1)], schema), base, 0)
+    write_batch(spark.createDataFrame([("a", 2), ("b", 1)], schema), base, 1)
+    compact_change_log(spark, base, ["k"], schema, 1)
+    write_batch(spark.createDataFrame([("b", 5)], schema), base, 2)
+    got = sorted((tuple(r) for r in latest_per_key(spark, base, ["k"], schema).collect()), key=repr)
+    assert got == sorted([("a", 2), (None, 1), ("b", 5)], key=repr)
