@@ -17,14 +17,15 @@ def spread(lines: DataFrame) -> DataFrame:
     """Hash-spread feed lines that arrive in fewer splits than the session has
     cores (e.g. one large row group), so per-line parsing runs on all cores.
 
-    Lines are hashed by their own text, which every parse reads anyway, so
-    column pruning is unaffected and no sort is needed for repeatable
-    placement.  Input that already has at least that many splits, as any
-    large input does, is returned unchanged: no shuffle is added at scale."""
+    Lines are hashed by their identity (file and line number), which is unique
+    per line, so repeated lines do not pile up in one task and placement is
+    repeatable without a sort.  Input that already has at least that many
+    splits, as any large input does, is returned unchanged: no shuffle is
+    added at scale."""
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines
-    return lines.repartition(target, "line")
+    return lines.repartition(target, "feed_file", "line_no")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
