@@ -75,3 +75,13 @@ def test_partitioned_table_prunes_partitions(spark, root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(city" in plan and "EqualTo" not in plan.split("PartitionFilters")[0][-1:]
+
+
+def test_command_line_lists_and_runs_a_job(spark, root, tmp_path):
+    from feedwright.__main__ import jobs, main
+
+    names = jobs()
+    assert "curate_customers" in names and "customer_spend_report" in names and len(names) >= 60
+    out = str(tmp_path / "out")
+    assert main(["pilots_over_35", root, out]) == 0
+    assert spark.read.parquet(out).columns == ["custid", "custfname", "custlname", "custage", "custprofession"]
