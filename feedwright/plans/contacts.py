@@ -84,10 +84,10 @@ def contacts_dedup_by_email(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Connected components of contact lines linked by a shared normalised
-    e-mail or a shared phone1 (digits only)."""
-    rows = contact_rows(feed(spark, root, "contact_feed"), keep=("feed_file", "line_no"))
+def identity_labels(rows: DataFrame) -> DataFrame:
+    """Each contact row (with ``feed_file``, ``line_no``) and ``label``: the
+    smallest (file, line) of the records it is linked to through a shared
+    normalised e-mail or phone1 digits, transitively."""
     node = F.struct(F.col("feed_file"), F.col("line_no"))
     email = normalized_email()
     phone = digits_only("phone1")
@@ -97,11 +97,43 @@ def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
     edges = rows.select(node.alias("node"), F.explode(keys).alias("key"))
     labels = connected_components(edges, "node", "key")
-    sized = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")), "label")
-    return sized.select(
-        F.col("node.feed_file").alias("feed_file"),
-        F.col("node.line_no").alias("line_no"),
+    return rows.join(labels, node == labels["node"]).drop("node")
+
+
+def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of contact lines linked by a shared normalised
+    e-mail or a shared phone1 (digits only)."""
+    rows = contact_rows(feed(spark, root, "contact_feed"), keep=("feed_file", "line_no"))
+    labelled = identity_labels(rows.select("feed_file", "line_no", "email", "phone1"))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "label").select(
+        "feed_file",
+        "line_no",
         F.col("label.feed_file").alias("cluster_file"),
         F.col("label.line_no").alias("cluster_line"),
         "cluster_size",
     )
+
+
+def contact_household_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of two or more contact records (people or households found
+    more than once) with how many records, distinct e-mails, distinct phones
+    and distinct names each holds."""
+    rows = contact_rows(feed(spark, root, "contact_feed"), keep=("feed_file", "line_no"))
+    labelled = identity_labels(rows)
+    phone = digits_only("phone1")
+    name = F.lower(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
+    summary = labelled.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct(normalized_email()).alias("n_emails"),
+        F.count_distinct(F.when(phone != "", phone)).alias("n_phones"),
+        F.count_distinct(name).alias("n_names"),
+    )
+    return summary.where(F.col("n_records") > 1).select(
+        F.col("label.feed_file").alias("cluster_file"),
+        F.col("label.line_no").alias("cluster_line"),
+        "n_records",
+        "n_emails",
+        "n_phones",
+        "n_names",
+    )

@@ -396,3 +396,23 @@ def test_bids_match_python(spark, root):
         want.append(repr(rec if rec is not None else (None, None, None, None, None, line)))
     got = [repr(tuple(r)) for r in bids.ingest_auction_bids(spark, root).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_household_summary_matches_python(spark, root):
+    clusters = {(r.feed_file, r.line_no): (r.cluster_file, r.cluster_line)
+                for r in contacts.contact_identity_clusters(spark, root).collect()}
+    groups = {}
+    for f, n, rec in python_contacts(root):
+        groups.setdefault(clusters[(f, n)], []).append(rec)
+    want = {}
+    for label, recs in groups.items():
+        if len(recs) < 2:
+            continue
+        emails = {r["email"].strip(" ").lower() for r in recs if r["email"] is not None}
+        phones = {re.sub(r"[^0-9]", "", r["phone1"] or "") for r in recs} - {""}
+        names = {" ".join(x for x in ((r["first_name"] or "").strip(" "), (r["last_name"] or "").strip(" ")) if x).lower()
+                 if (r["first_name"] is not None or r["last_name"] is not None) else "" for r in recs}
+        want[label] = (len(recs), len(emails), len(phones), len(names))
+    got = {(r.cluster_file, r.cluster_line): (r.n_records, r.n_emails, r.n_phones, r.n_names)
+           for r in contacts.contact_household_summary(spark, root).collect()}
+    assert got == want
