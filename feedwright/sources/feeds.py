@@ -59,21 +59,6 @@ def data_lines(lines: DataFrame, header: bool) -> DataFrame:
     return out.where(~is_header()) if header else out
 
 
-def write_as_files(lines: DataFrame, root: str) -> None:
-    """Materialise a feed table as real text files below ``root``, one folder per
-    ``feed_file`` (Spark names the part files), lines in ``line_no`` order.
-
-    Used when a downstream consumer needs files, e.g. a file stream."""
-    (
-        lines.repartition("feed_file")
-        .sortWithinPartitions("feed_file", "line_no")
-        .select(F.col("feed_file").alias("source_file"), "line")
-        .write.mode("errorifexists")
-        .partitionBy("source_file")
-        .text(root)
-    )
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """The same rows and columns, computed once.
 
