@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.rules import PROFESSION_SYNONYMS, UNKNOWN_PROFESSION
 from feedwright.functions.text import categorize, display_name, empty_to_null, merge_fields, normalize_name, salted_sha256, strict_int
 from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values, strip_trailer
-from feedwright.operators.enrich import add_surrogate_key, curate, enrich_customers, keep_customers, spread_by_pattern
+from feedwright.operators.enrich import add_surrogate_key, curate, keep_customers, spread_by_pattern
 from feedwright.plans.common import feed, output_dir, table_name
 from feedwright.sinks.tables import save_table
 from feedwright.sinks.files import write_single_file

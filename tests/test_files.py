@@ -5,7 +5,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedwright.plans import bids as B
 from feedwright.plans import contacts as K
