@@ -414,21 +414,16 @@ def txn_resend_report(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival date, how many transaction rows were re-sends of an id
     already received, and how many of those changed the amount.
 
-    Versions of one id are ordered by arrival (ties by the other fields, so
+    Versions of one id are numbered by arrival (ties by the other fields, so
     exact repeats are adjacent); a re-send is any version after the first, and
     it changed the amount when its amount differs from the previous version's
-    (NULL-safe).  Windows are per transaction id, which holds a handful of
-    rows, so no task gathers a large group."""
-    from pyspark.sql import Window
-
+    (NULL-safe).  The numbering splits an id with very many versions into
+    range slices, and the previous version is found by joining on (id, number),
+    a unique key, so no task gathers a large group."""
     order = [F.col("ingest_ts").asc()] + [F.col(c).asc_nulls_first() for c in VERSION_FIELDS]
-    w = Window.partitionBy("txnid").orderBy(*order)
-    versions = txns(spark, root).select(
-        "txnid", "amt", "ingest_ts",
-        F.row_number().over(w).alias("_v"),
-        F.lag("amt").over(w).alias("_prev_amt"),
-    )
-    resent = versions.where(F.col("_v") > 1)
+    versions = rank_within_split(txns(spark, root), ["txnid"], order, "_v").select("txnid", "amt", "ingest_ts", "_v")
+    previous = versions.select("txnid", (F.col("_v") + 1).alias("_v"), F.col("amt").alias("_prev_amt"))
+    resent = versions.where(F.col("_v") > 1).join(previous, ["txnid", "_v"], "left")
     changed = ~F.col("amt").eqNullSafe(F.col("_prev_amt"))
     return resent.groupBy(F.to_date("ingest_ts").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("resent_rows"),
