@@ -62,3 +62,13 @@ def test_ranks_run_one_to_n_under_any_partitioning(spark, pairs, parts):
             by.setdefault(r.k, []).append(r.rn)
         for k, ranks in by.items():
             assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+@SETTINGS
+@given(st.lists(LINE, min_size=1, max_size=40), st.integers(1, 9))
+def test_partitioning_changes_no_result(make_lines, lines, parts):
+    df = make_lines(lines)
+    for job in (C.cleansed_customers, C.curated_customers):
+        a = sorted(map(repr, job(df).collect()))
+        b = sorted(map(repr, job(df.repartition(parts)).collect()))
+        assert a == b
