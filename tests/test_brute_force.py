@@ -356,6 +356,8 @@ def lenient_json(line):
     import decimal
     import json
 
+    if not (line.strip().startswith("{") and line.strip().endswith("}")):
+        return None
     text = re.sub(r"([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)\s*:", r'\1"\2":', line)
     text = re.sub(r"'([^'\\]*)'", r'"\1"', text)
     text = re.sub(r"(:\s*)0+([0-9])", r"\1\2", text)
@@ -380,10 +382,16 @@ def test_bids_match_python(spark, root):
         rec = None
         if obj is not None:
             try:
-                bid = obj.get("bid")
-                bid = None if bid is None else decimal.Decimal(str(bid)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
-                bt = obj.get("bidtime")
-                bt = None if bt is None else decimal.Decimal(str(bt)).quantize(decimal.Decimal("0.00001"), decimal.ROUND_HALF_UP)
+                def exact(v, places):
+                    if v is None:
+                        return None
+                    d = decimal.Decimal(str(v))
+                    q = d.quantize(decimal.Decimal(1).scaleb(-places))
+                    if q != d or len(q.as_tuple().digits) - max(0, -q.as_tuple().exponent) > 10 - places:
+                        raise ValueError
+                    return q
+
+                bid, bt = exact(obj.get("bid"), 2), exact(obj.get("bidtime"), 5)
                 rate = obj.get("bidderrate")
                 if rate is not None and (not isinstance(rate, int) or isinstance(rate, bool)):
                     raise ValueError

@@ -106,6 +106,8 @@ BIDS = [
     '{"auctionid":"a1","bid":12.5,"bidtime":0.10,"bidder":"u0"}',
     '{broken',
     '{"auctionid":"a4","bidderrate":"many"}',
+    '{"auctionid":"a5","bid":1.555}',
+    '{"auctionid":"a6","bid":1.5} trailing',
     "",
 ]
 
@@ -113,9 +115,10 @@ BIDS = [
 def test_lenient_bids_and_corrupt_records(spark, feed_root, make_lines):
     root = feed_root(bid_feed=make_lines(BIDS))
     rows = B.ingest_auction_bids(spark, root).collect()
-    assert len(rows) == 7
+    assert len(rows) == 9
     bad = [r for r in rows if r.corrupt_record is not None]
-    assert sorted(r.corrupt_record for r in bad) == sorted(['{broken', '{"auctionid":"a4","bidderrate":"many"}'])
+    assert sorted(r.corrupt_record for r in bad) == sorted(['{broken', '{"auctionid":"a4","bidderrate":"many"}',
+                                                            '{"auctionid":"a5","bid":1.555}', '{"auctionid":"a6","bid":1.5} trailing'])
     assert all(r.auctionid is None and r.bid is None for r in bad)
     a3 = [r for r in rows if r.auctionid == "a3"][0]
     assert float(a3.bid) == 7.25
