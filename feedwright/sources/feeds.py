@@ -14,18 +14,17 @@ LINE_COLUMNS = ["feed_file", "line_no", "line"]
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Hash-spread feed lines that arrive in fewer splits than the session has
-    cores (e.g. one large row group), so per-line parsing runs on all cores.
+    """Hash-spread feed lines that the scan delivers as a single split (one
+    Parquet row group, small by construction), so per-line parsing runs on
+    all cores instead of one.
 
     Lines are hashed by their identity (file and line number), which is unique
     per line, so repeated lines do not pile up in one task and placement is
-    repeatable without a sort.  Input that already has at least that many
-    splits, as any large input does, is returned unchanged: no shuffle is
-    added at scale."""
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    repeatable without a sort.  An input with more than one split, as any
+    large input has, is returned unchanged: no shuffle is added at scale."""
+    if lines.rdd.getNumPartitions() > 1:
         return lines
-    return lines.repartition(target, "feed_file", "line_no")
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "feed_file", "line_no")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
