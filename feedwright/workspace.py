@@ -4,7 +4,7 @@ Output goes below the folder the session names in ``spark.checkpoint.dir``: on a
 cluster that is shared storage every executor can reach.  Each job run takes a
 fresh sub-folder, so concurrent or repeated runs never overwrite one another.
 Only a local-mode session without that setting falls back to a private
-temporary folder, which it then records as its checkpoint folder.
+temporary folder, which it then sets as the context's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -20,21 +20,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder configured for checkpoints and job output."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder on shared storage; "
-                "jobs write their output and checkpoints below it"
-            )
-        root = tempfile.mkdtemp(prefix="feedwright-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} to a folder on shared storage; "
+            "jobs write their output and checkpoints below it"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedwright-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
