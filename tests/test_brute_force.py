@@ -424,3 +424,37 @@ def test_household_summary_matches_python(spark, root):
     got = {(r.cluster_file, r.cluster_line): (r.n_records, r.n_emails, r.n_phones, r.n_names)
            for r in contacts.contact_household_summary(spark, root).collect()}
     assert got == want
+
+
+def test_price_changes_match_python(spark, root):
+    rows = [r for r in python_sales(root, "sales_feed", "\\", False, False) if r[0] is not None and r[4] is not None]
+
+    def desc_num(x):
+        if x is None:
+            return (2, 0)
+        return (0, 0) if math.isnan(x) else (1, -x)
+
+    best = {}
+    for r in rows:
+        k = (r[0].strip(" "), r[4])
+        rank = ((1, 0) if r[5] is None else (0, -r[5].toordinal()), desc_num(r[3]), desc_num(r[2]),
+                (0, "") if r[1] is None else (1, r[1]))
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, r[3])
+    by_product = {}
+    for (pid, eff), (_, price) in best.items():
+        by_product.setdefault(pid, []).append((eff, price))
+
+    def same(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        return (math.isnan(a) and math.isnan(b)) or a == b
+
+    want = []
+    for pid, steps in by_product.items():
+        steps.sort()
+        for (e0, p0), (e1, p1) in zip(steps, steps[1:]):
+            if not same(p0, p1):
+                want.append(key((pid, e1, p0, p1)))
+    got = [key(tuple(r)) for r in sales.sales_price_changes(spark, root).collect()]
+    assert sorted(got) == sorted(want)
