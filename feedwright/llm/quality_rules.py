@@ -124,6 +124,9 @@ def rule_ledger(df: DataFrame, text: str = "text", into: str = "ledger") -> Data
     for k, rule in enumerate(RULES):
         failed = rule.fails(lambda n: F.col(measured)[n])
         bits = bits.bitwiseOR(F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)).cast("long"))
+    # A row-numbering term keeps later filters above the ledger; pushed below it,
+    # they would repeat every measurement.
+    bits = F.when(F.monotonically_increasing_id() >= 0, bits)
     fields = [F.col(measured)[n].alias(n) for n in MEASURES]
     return df.select(*keep, F.struct(*fields, bits.alias("fail_bits")).alias(into))
 
