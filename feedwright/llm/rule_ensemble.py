@@ -87,7 +87,10 @@ def tree_paths(description: str, names: list[str]) -> set[tuple[Condition, ...]]
 
 def fit_rules(labelled: DataFrame, names: list[str], label: str = "label") -> RuleModel:
     """Fit on statistic columns ``names`` and a 0/1 column ``label``."""
+    # Training passes over the rows many times, so they are dealt to the cores once.
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
     labelled = labelled.where(F.col(label).isNotNull()).select(F.col(label).cast("double").alias("label"), *names)
+    labelled = labelled.repartition(cores).checkpoint()
     seen = {int(r.label): r["count"] for r in labelled.groupBy("label").count().collect()}
     yes, no = seen.get(1, 0), seen.get(0, 0)
     if not yes or not no:
@@ -100,7 +103,7 @@ def fit_rules(labelled: DataFrame, names: list[str], label: str = "label") -> Ru
     stats = {n: F.col(n) for n in names}
     marks = F.array(*[_holds(r, stats).cast("double") for r in rules])
     held = labelled.select("label", array_to_vector(marks).alias("features"))
-    fit = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=60).fit(held)
+    fit = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=40).fit(held)
     weights = [float(w) for w in fit.coefficients]
     return RuleModel(float(fit.intercept), [(r, w) for r, w in zip(rules, weights) if w])
 
