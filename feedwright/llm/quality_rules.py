@@ -66,69 +66,79 @@ BASE = Policy("base-1", ("too_short", "repeated_passages"))
 STRICT = Policy("strict-1", tuple(r.name for r in RULES))
 
 
-def _fresh(df: DataFrame, stem: str) -> str:
-    name = f"_{stem}"
-    while name.lower() in {c.lower() for c in df.columns}:
-        name = f"_{name}"
-    return name
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def rule_ledger(df: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
-    """``df`` with a struct column ``into``: the measures and ``fail_bits``.
+def _repeated_words(hashes: Column) -> Column:
+    """Words inside windows that occur twice or more, from the words' hashes."""
 
-    Words and windows of eight words are compared by a 64-bit hash."""
-    w, hashes, wins, order = (_fresh(df, s) for s in ("rule_words", "rule_hashes", "rule_windows", "rule_order"))
-    caps, lines, syms = (_fresh(df, s) for s in ("rule_capitals", "rule_lines", "rule_symbols"))
-    keep = [F.col(f"`{c}`") for c in df.columns if c.lower() != into.lower()]
-    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-
-    df = df.select(
-        *keep,
-        F.array_remove(F.split(whole, SPACES), "").alias(w),
-        F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias(lines),
-        F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long").alias(syms),
-        F.length(F.regexp_replace(whole, r"[^\p{Lu}]+", "")).cast("long").alias(caps),
-    )
-    df = df.withColumn(hashes, F.transform(w, lambda x: F.xxhash64(x)))
-    starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
-    window = lambda i: F.xxhash64(*[F.get(F.col(hashes), i + k) for k in range(WINDOW)])
-    df = df.withColumn(wins, F.when(F.size(hashes) >= WINDOW, F.transform(starts, window)))
-    # Window hashes with their positions, in hash order, for the texts that repeat one at all.
-    df = df.withColumn(
-        order,
-        F.when(
-            F.size(F.array_distinct(wins)) < F.size(wins),
-            F.sort_array(F.transform(wins, lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
-        ),
-    )
-    near = lambda k, x: F.coalesce(F.get(F.col(order), k)["h"] == x["h"], F.lit(False))
-    repeated = F.filter(F.col(order), lambda x, k: near(k - 1, x) | near(k + 1, x))
-    df = df.withColumn(order, F.sort_array(F.transform(repeated, lambda x: x["i"])))
-    reach = F.transform(
-        F.col(order), lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(F.col(order), k + 1) - i, F.lit(WINDOW)))
-    )
-    echoes = F.filter(F.col(hashes), lambda x, i: (i > 0) & (x == F.get(F.col(hashes), i - 1)))
-    measures = {
-        "n_words": F.size(w),
-        "word_chars": F.length(F.array_join(w, "")),
-        "n_symbols": F.col(syms),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.coalesce(F.aggregate(reach, F.lit(0), lambda a, x: a + x), F.lit(0)),
-        "n_lines": F.size(lines),
-        "n_capitals": F.col(caps),
-        "n_echo_words": F.size(echoes),
+    def covered(starts: Column) -> Column:
+        """Words that windows at these sorted positions cover together."""
+        step = F.transform(
+            starts, lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - i, F.lit(WINDOW)))
+        )
+        return F.aggregate(step, F.lit(0), lambda total, x: total + x)
+
+    def starts(ordered: Column) -> Column:
+        """Positions whose hash equals a neighbour's in hash order."""
+        same = lambda k, x: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
+        return F.sort_array(F.transform(
+            F.filter(ordered, lambda x, k: same(k - 1, x) | same(k + 1, x)), lambda x: x["i"]
+        ))
+
+    window = lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])
+    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW), window)
+    ordered = lambda w: F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    repeated = lambda w: F.when(
+        F.size(F.array_distinct(w)) < F.size(w), _let(ordered(w), lambda o: _let(starts(o), covered))
+    ).otherwise(0)
+    return F.when(F.size(hashes) >= WINDOW, _let(windows, repeated)).otherwise(0)
+
+
+def _measures(text: Column) -> Column:
+    words = F.array_remove(F.split(text, SPACES), "")
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    of_words = _let(words, lambda w: F.struct(
+        F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"),
+        _let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.struct(
+            _repeated_words(h).alias("repeated"),
+            F.size(F.filter(h, lambda x, i: (i > 0) & (x == F.get(h, i - 1)))).alias("echoed"),
+        )).alias("h"),
+    ))
+    of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
+    values = lambda m: {
+        "n_words": m["w"]["n"],
+        "word_chars": m["w"]["chars"],
+        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+        "n_dup_lines": m["l"]["n"] - m["l"]["distinct"],
+        "n_repeat_words": m["w"]["h"]["repeated"],
+        "n_lines": m["l"]["n"],
+        "n_capitals": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")),
+        "n_echo_words": m["w"]["h"]["echoed"],
     }
-    measured = _fresh(df, "rule_measures")
-    df = df.withColumn(measured, F.struct(*[c.cast("long").alias(n) for n, c in measures.items()]))
+    return _let(F.struct(of_words.alias("w"), of_lines.alias("l")), lambda m: F.struct(
+        *[c.cast("long").alias(n) for n, c in values(m).items()]
+    ))
+
+
+def _with_bits(m: Column) -> Column:
     bits = F.lit(0).cast("long")
     for k, rule in enumerate(RULES):
-        failed = rule.fails(lambda n: F.col(measured)[n])
+        failed = rule.fails(lambda n: m[n])
         bits = bits.bitwiseOR(F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)).cast("long"))
-    # A row-numbering term keeps later filters above the ledger; pushed below it,
-    # they would repeat every measurement.
-    bits = F.when(F.monotonically_increasing_id() >= 0, bits)
-    fields = [F.col(measured)[n].alias(n) for n in MEASURES]
-    return df.select(*keep, F.struct(*fields, bits.alias("fail_bits")).alias(into))
+    return F.struct(*[m[n].alias(n) for n in MEASURES], bits.alias("fail_bits"))
+
+
+def rule_ledger(df: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
+    """``df`` with a struct column ``into``: the measures and ``fail_bits``.
+
+    Words and windows of eight words are compared by a 64-bit hash.  The row
+    number in the condition keeps later filters above the ledger, which would
+    otherwise be computed for the filter and again for the result."""
+    ledger = _let(_measures(F.coalesce(F.col(f"`{text}`"), F.lit(""))), _with_bits)
+    return df.withColumn(into, F.when(F.monotonically_increasing_id() >= 0, ledger))
 
 
 def passes(fail_bits: Column, policy: Policy) -> Column:

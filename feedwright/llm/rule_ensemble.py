@@ -18,9 +18,9 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,9 @@ from feedwright.workspace import shared_dir
 TREES = 12
 DEPTH = 3
 LASSO = 0.002
+#: Most combinations of kept and broken rules that the weights are fitted to,
+#: the most frequent first.  Labelled texts fall into far fewer.
+PATTERNS = 50_000
 SEED = 7
 
 Condition = tuple[str, str, float]  # statistic, "<=" or ">", threshold
@@ -101,11 +104,30 @@ def fit_rules(labelled: DataFrame, names: list[str], label: str = "label") -> Ru
     if not rules:
         return RuleModel(math.log((yes + 1) / (no + 1)), [])
     stats = {n: F.col(n) for n in names}
-    marks = F.array(*[_holds(r, stats).cast("double") for r in rules])
-    held = labelled.select("label", array_to_vector(marks).alias("features"))
-    fit = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=40).fit(held)
-    weights = [float(w) for w in fit.coefficients]
-    return RuleModel(float(fit.intercept), [(r, w) for r, w in zip(rules, weights) if w])
+    marks = F.concat(*[F.when(_holds(r, stats), "1").otherwise("0") for r in rules])
+    patterns = labelled.groupBy(marks.alias("marks"), "label").count().orderBy(F.desc("count"), "marks", "label")
+    seen_as = patterns.limit(PATTERNS).collect()
+    intercept, weights = lasso(
+        np.array([[c == "1" for c in r.marks] for r in seen_as], float),
+        np.array([r.label for r in seen_as]), np.array([r["count"] for r in seen_as], float), LASSO,
+    )
+    return RuleModel(intercept, [(r, float(w)) for r, w in zip(rules, weights) if w])
+
+
+def lasso(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float, steps: int = 2_000) -> tuple[float, np.ndarray]:
+    """Logistic regression of ``y`` on ``x``, whose rows occur ``n`` times, with
+    an absolute penalty on all weights but the intercept (accelerated proximal
+    gradient)."""
+    x, n = np.column_stack([np.ones(len(x)), x]), n / n.sum()
+    rate = 4 / np.linalg.eigvalsh((x * n[:, None]).T @ x)[-1]
+    w = ahead = np.zeros(x.shape[1])
+    t = 1.0
+    for _ in range(steps):
+        new = ahead - rate * (x.T @ (n * (1 / (1 + np.exp(-x @ ahead)) - y)))
+        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - rate * penalty, 0)
+        grown = (1 + math.sqrt(1 + 4 * t * t)) / 2
+        ahead, w, t = new + (t - 1) / grown * (new - w), new, grown
+    return float(w[0]), w[1:]
 
 
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
