@@ -120,7 +120,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 20) -> np.n
             g[old] -= out
             g[:, old] -= into
             g[old, old] -= own
-            rows, cols = g.sum(1), g.sum(0)
+            rows, cols = g.sum(1) + into, g.sum(0) + out  # with the type itself, wherever it goes
             gain = (_h(g + out) - _h(g)).sum(1) + (_h(g + into[:, None]) - _h(g)).sum(0)
             d = np.diag(g)
             gain += _h(d + out + into + own) - _h(d + out) - _h(d + into) + _h(d)
