@@ -17,10 +17,10 @@ from feedwright.functions.text import col
 
 # Shape checks for the layouts the feeds use, keyed by Spark datetime pattern.
 LAYOUT_SHAPES: dict[str, str] = {
-    "MM-dd-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "MM-dd-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
 US_DATE = "MM-dd-yyyy"
@@ -67,7 +67,7 @@ def parse_mixed_dates(c: Column | str, default_year: int = 1999) -> Column:
     month = F.substring(c, 1, 2)
     day = F.substring(c, 4, 2)
     year = F.when(F.length(c) == 5, F.lit(f"{default_year:04d}")).otherwise(F.substring(c, 7, 4))
-    ok = month.rlike(r"^[0-9]{2}$") & day.rlike(r"^[0-9]{2}$") & year.rlike(r"^[0-9]{4}$")
+    ok = month.rlike(r"^[0-9]{2}\z") & day.rlike(r"^[0-9]{2}\z") & year.rlike(r"^[0-9]{4}\z")
     text = F.concat_ws("-", year, month, day)
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 

@@ -17,8 +17,8 @@ from feedwright.functions.rules import DEFAULT_CATEGORY, EMAIL_DOMAIN, PROFESSIO
 # removes.  Spark's own trim() removes only the space.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def col(c: Column | str) -> Column:

@@ -104,7 +104,7 @@ def check_trailers(lines: DataFrame, prefix: str = "trailer") -> DataFrame:
     sits; ``count_ok`` also requires the declared count ``trailer:N`` to equal
     the number of other lines."""
     trailer = is_trailer("line", prefix)
-    declared = F.regexp_extract(F.col("line"), f"^{prefix}:([0-9]+)$", 1)
+    declared = F.regexp_extract(F.col("line"), rf"^{prefix}:([0-9]+)\z", 1)
     per_file = lines.groupBy("feed_file").agg(
         F.count_if(trailer).alias("trailer_lines"),
         F.count_if(~trailer).alias("other_lines"),

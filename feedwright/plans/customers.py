@@ -219,7 +219,7 @@ def export_sorted_customers(spark: SparkSession, root: str) -> DataFrame:
     cur = curated_customers(customer_lines(spark, root))
     path = output_dir(spark, "customers_sorted")
     write_single_file(cur.orderBy("custid"), path, "json")
-    return spark.read.schema(cur.schema).json(path)
+    return spark.read.schema(cur.schema).json(path).orderBy("custid")
 
 
 def customer_feed_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:

@@ -289,9 +289,11 @@ def validate_txns(spark: SparkSession, root: str) -> DataFrame:
     checked = validate(txns(spark, root))
     path = output_dir(spark, "validated_txns")
     checked.write.mode("errorifexists").partitionBy("valid").parquet(path)
-    spark.catalog.createTable(table_name("txns_clean"), path=f"{path}/valid=true", source="parquet")
-    spark.catalog.createTable(table_name("txns_quarantine"), path=f"{path}/valid=false", source="parquet")
-    return spark.read.parquet(path).select(*TXN_COLUMNS, "errors", F.col("valid").cast("boolean").alias("valid"))
+    # The schema is declared: either kind of row may be missing.
+    columns = checked.drop("valid").schema
+    spark.catalog.createTable(table_name("txns_clean"), path=f"{path}/valid=true", source="parquet", schema=columns)
+    spark.catalog.createTable(table_name("txns_quarantine"), path=f"{path}/valid=false", source="parquet", schema=columns)
+    return spark.read.schema(checked.schema).parquet(path).select(*TXN_COLUMNS, "errors", F.col("valid").cast("boolean").alias("valid"))
 
 
 def upsert_txns(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +379,7 @@ def spend_segments(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
     feats = latest.select("cid", "amt", event_date("dt").alias("d")).groupBy("cid").agg(
         F.max("d").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("amt"), F.lit(0.0)).alias("monetary"),
+        F.coalesce(F.sum(F.when(~F.isnan("amt"), F.col("amt"))), F.lit(0.0)).alias("monetary"),
     )
     # One row per customer, reused by three aggregates: written once as a
     # reliable checkpoint rather than recomputed from the transactions.
