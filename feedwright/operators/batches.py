@@ -1,89 +1,55 @@
 """Restartable loading of a table in ordered batches.
 
-Each batch is one value of a batch column (e.g. the arrival date) and is a
-partition of the target table.  A commit writes a run of consecutive batches
-with dynamic partition overwrite, so re-running a batch replaces it rather
-than adding to it, and then records the batches in a control table.  A new
-run resumes after the last recorded batch; the last one is re-run, which is
-harmless, to cover a stop between the write and the record.
+Each batch is one value of a batch column (e.g. the arrival date) and one
+partition of the target table.  A run first writes the rows still to load, laid
+out by batch, to a folder of its own, in one pass over the source.  It then
+commits batch after batch by pointing the table's partition at the written
+files.  A commit takes effect wholly or not at all, and the table's own list of
+partitions is the record of finished batches.  A new run starts with the last
+of them, which it replaces rather than adds to.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedwright.sinks.tables import overwrite_partitions
 
-
-def _ensure_tables(spark: SparkSession, source: DataFrame, table: str, batch_col: str, control: str, base: str) -> None:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields if f.name != batch_col)
-    btype = source.schema[batch_col].dataType.simpleString()
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `{batch_col}` {btype}) USING parquet "
-        f"PARTITIONED BY (`{batch_col}`) LOCATION '{base}/data'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {control} (batch {btype}, committed_at timestamp) USING parquet "
-        f"LOCATION '{base}/{control}'"
-    )
-
-
-def finished_batches(spark: SparkSession, control: str) -> list:
-    return [r[0] for r in spark.table(control).select("batch").distinct().orderBy("batch").collect()]
-
-
-def plan_commits(sizes: Sequence[tuple], rows_per_commit: int) -> list[list]:
-    """Group consecutive batches into commits of at most ``rows_per_commit``
-    rows (a batch larger than that is a commit of its own)."""
-    commits, current, rows = [], [], 0
-    for batch, n in sizes:
-        if current and rows + n > rows_per_commit:
-            commits.append(current)
-            current, rows = [], 0
-        current.append(batch)
-        rows += n
-    if current:
-        commits.append(current)
-    return commits
+def finished_batches(spark: SparkSession, table: str) -> list[str]:
+    """Batches that ``table`` holds, in order."""
+    return sorted(unquote(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
 
 
 def load_in_batches(
-    spark: SparkSession,
-    source: DataFrame,
-    table: str,
-    batch_col: str,
-    control: str,
-    base: str,
-    rows_per_commit: int = 50_000_000,
-    max_commits: int | None = None,
+    spark: SparkSession, source: DataFrame, table: str, batch_col: str, base: str, max_commits: int | None = None
 ) -> int:
-    """Load ``source`` (which carries ``batch_col``) into ``table`` in batch
-    order, resuming after the batches recorded in ``control``.  Consecutive
-    batches share a commit up to ``rows_per_commit`` rows, so a small load is
-    one write and a large one is one write per batch.  Returns the number of
-    commits made; ``max_commits`` stops early (a planned stop)."""
-    _ensure_tables(spark, source, table, batch_col, control, base)
-    done = finished_batches(spark, control)
-    # One row per batch (e.g. per day): small by nature.
-    sizes = [(r[0], r[1]) for r in source.groupBy(batch_col).count().orderBy(batch_col).collect()]
-    if done:
-        sizes = [(b, n) for b, n in sizes if b >= done[-1]]
-    schema = T.StructType(
-        [T.StructField("batch", source.schema[batch_col].dataType), T.StructField("committed_at", T.TimestampType())]
+    """Load ``source`` into ``table`` (created when missing), one commit per
+    value of the date column ``batch_col``, which is never null.  Files go below
+    ``base``.  Returns the number of commits; ``max_commits`` stops early (a
+    planned stop)."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"PARTITIONED BY (`{batch_col}`) LOCATION '{base}/table'"
     )
-    commits = 0
-    for run in plan_commits(sizes, rows_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        # One writer per batch partition, many batches written in parallel.
-        chunk = source.where(F.col(batch_col).isin(list(run))).repartition(batch_col)
-        overwrite_partitions(spark, chunk, table)
-        stamp = dt.datetime.now()
-        spark.createDataFrame([(b, stamp) for b in run], schema).write.insertInto(control)
-        commits += 1
-    return commits
+    done = finished_batches(spark, table)
+    if done:
+        source = source.where(F.col(batch_col) >= F.lit(done[-1]).cast("date"))
+    # One value per day, small by nature.
+    batches = [str(r[0]) for r in source.select(batch_col).distinct().orderBy(batch_col).collect()]
+    batches = batches[:max_commits]
+    if not batches:
+        return 0
+    landed = f"{base}/run-{uuid.uuid4().hex[:12]}"
+    due = source.where(F.col(batch_col) <= F.lit(batches[-1]).cast("date"))
+    # Gathers a day's rows in few files, but splits a day that is large.
+    due.hint("rebalance", batch_col).write.partitionBy(batch_col).parquet(landed)
+    for batch in batches:
+        partition = f"PARTITION (`{batch_col}` = DATE'{batch}')"
+        location = f"LOCATION '{landed}/{batch_col}={batch}'"
+        known = batch in done
+        spark.sql(f"ALTER TABLE {table} {partition} SET {location}" if known else f"ALTER TABLE {table} ADD {partition} {location}")
+    return len(batches)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.sources.feeds import read_feed, read_table_at, table_path
@@ -21,4 +23,10 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def table_name(job: str) -> str:
+    """A table name for this run alone."""
     return unique_name(job)
+
+
+def lasting_name(job: str, root: str) -> str:
+    """The table name of ``job`` for inputs in ``root``, the same in every run."""
+    return f"{job}_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:10]}"

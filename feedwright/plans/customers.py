@@ -16,6 +16,7 @@ from feedwright.functions.rules import PROFESSION_SYNONYMS, UNKNOWN_PROFESSION
 from feedwright.functions.text import categorize, display_name, empty_to_null, merge_fields, normalize_name, salted_sha256, strict_int
 from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values, strip_trailer
 from feedwright.operators.enrich import add_surrogate_key, curate, keep_customers, spread_by_pattern
+from feedwright.operators.sql import curate_in_sql
 from feedwright.plans.common import feed, output_dir, table_name
 from feedwright.sinks.tables import save_table
 from feedwright.sinks.files import write_single_file
@@ -82,6 +83,12 @@ def curate_customers(spark: SparkSession, root: str) -> DataFrame:
     return curated_customers(strip_trailer(lines))
 
 
+def curate_customers_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Curated customer rows from a SQL statement that calls the customer rules
+    by name, for analysts who work in SQL."""
+    return curate_in_sql(spark, cleansed_customers(strip_trailer(customer_lines(spark, root))))
+
+
 def customer_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts at each cleansing stage, in one pass over the lines."""
     lines = customer_lines(spark, root)

@@ -19,10 +19,10 @@ from feedwright.functions.dates import in_trailing_months, parse_date
 from feedwright.operators.cleanse import first_per_key
 from feedwright.operators.joins import denormalize, flag_activity, lookup_left, orphans
 from feedwright.operators.ranking import nth_within, rank_within_split, top_k
-from feedwright.plans.common import output_dir, table, table_name
+from feedwright.plans.common import lasting_name, output_dir, table, table_name
 from feedwright.plans.customers import cleansed_customers, curated_customers, customer_lines
 from feedwright.sinks.files import write_single_file
-from feedwright.sinks.tables import rebuild_table, save_table
+from feedwright.sinks.tables import rebuild_table
 from feedwright.workspace import shared_dir
 
 TXNS = "txns"
@@ -158,11 +158,11 @@ def validate(transactions: DataFrame) -> DataFrame:
 # -- jobs over customers and transactions ---------------------------------------
 
 
-def customer_txn_wide_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the wide catalog table (drop, then append) and return it."""
+def customer_txn_wide_table(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Rebuild the wide catalog table and return it."""
     wide = wide_table(curated_customers(customer_lines(spark, root)), txns(spark, root))
-    name = table_name("customer_txn_wide")
-    rebuild_table(spark, wide, name)
+    name = name or lasting_name("customer_txn_wide", root)
+    rebuild_table(spark, wide, name, output_dir(spark, "customer_txn_wide"))
     return spark.table(name)
 
 
@@ -185,11 +185,12 @@ def customer_spend_report(spark: SparkSession, root: str) -> DataFrame:
     curated = curated_customers(customer_lines(spark, root)).persist()
     try:
         transactions = txns(spark, root)
-        wide_name = table_name("customer_txn_wide")
-        rebuild_table(spark, wide_table(curated, transactions), wide_name)
+        wide_name = lasting_name("customer_txn_wide", root)
+        rebuild_table(spark, wide_table(curated, transactions), wide_name, output_dir(spark, "customer_txn_wide"))
         write_single_file(recency_feed(spark.table(wide_name)), output_dir(spark, "recency_feed"), "json")
-        report_name = table_name("customer_spend_report")
-        save_table(spend_report(curated, transactions), report_name)
+        report_name = lasting_name("customer_spend_report", root)
+        report = spend_report(curated, transactions)
+        rebuild_table(spark, report, report_name, output_dir(spark, "customer_spend_report"))
     finally:
         curated.unpersist()
     return spark.table(report_name)
@@ -296,11 +297,11 @@ def validate_txns(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(checked.schema).parquet(path).select(*TXN_COLUMNS, "errors", F.col("valid").cast("boolean").alias("valid"))
 
 
-def upsert_txns(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all transactions into a latest-version table and return it."""
+def upsert_txns(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Merge all transactions into the latest-version table and return it."""
     from feedwright.operators.merge import merge_into_table
 
-    name = table_name("txns_latest")
+    name = name or lasting_name("txns_latest", root)
     merge_into_table(spark, txns(spark, root), name, key="txnid", order=[F.col("ingest_ts")] + [F.col(c) for c in VERSION_FIELDS])
     return spark.table(name).select(*TXN_COLUMNS)
 
@@ -437,15 +438,13 @@ def txn_resend_report(spark: SparkSession, root: str) -> DataFrame:
 def append_txn_batches(spark: SparkSession, root: str, stop_after: int | None = 1) -> DataFrame:
     """Load transactions into a catalog table in daily arrival batches.
 
-    The load stops after ``stop_after`` commits, as a stopped run would, and
-    is then run again: the second run resumes after the recorded batches
-    (re-running the last one, which replaces it) and loads the rest.  Returns
-    the table's rows."""
+    The load stops after ``stop_after`` dates, as a stopped run would, and is
+    then run again: the second run starts with the last date that landed, which
+    it replaces, and loads the rest.  Returns the table's rows."""
     from feedwright.operators.batches import load_in_batches
 
     source = txns(spark, root).withColumn("ingest_date", F.to_date("ingest_ts"))
-    name, control = table_name("txns_batches"), table_name("txns_batches_done")
-    base = output_dir(spark, "txn_batches")
-    load_in_batches(spark, source, name, "ingest_date", control, base, max_commits=stop_after)
-    load_in_batches(spark, source, name, "ingest_date", control, base)
+    name, base = table_name("txns_batches"), output_dir(spark, "txn_batches")
+    load_in_batches(spark, source, name, "ingest_date", base, max_commits=stop_after)
+    load_in_batches(spark, source, name, "ingest_date", base)
     return spark.table(name).select(*TXN_COLUMNS)

@@ -172,6 +172,10 @@ def header_names(line: Column, dialect: CsvDialect = CsvDialect()) -> Column:
     return F.transform(F.split(line, _re_escape(dialect.sep), -1), lambda n: F.lower(F.trim(n)))
 
 
+#: Slices of a file's lines that are joined to its header separately.
+HEADER_COPIES = 64
+
+
 def parse_by_header(
     lines: DataFrame,
     headers: DataFrame,
@@ -184,10 +188,13 @@ def parse_by_header(
     ``headers`` holds ``feed_file`` and ``names`` (array of header names); each
     value is matched to ``columns`` by name, so files whose columns come in
     another order are read correctly.  All values come back as text with the
-    dialect's null tokens as NULL.  The join with the per-file headers is left
-    to the optimizer: the header table is one row per file."""
+    dialect's null tokens as NULL.  Each header meets its file's lines in
+    ``HEADER_COPIES`` slices, so a shuffle spreads a large file over as many
+    tasks."""
     width = len(columns)
-    parsed = lines.join(headers, "feed_file").select(
+    copies = headers.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(HEADER_COPIES - 1))))
+    sliced = lines.withColumn("_slice", F.coalesce(F.pmod("line_no", F.lit(HEADER_COPIES)), F.lit(0)))
+    parsed = sliced.join(copies, ["feed_file", "_slice"]).select(
         *keep, "feed_file", "names", parse_values(F.col("line"), width, dialect).alias("_s")
     )
     staged = parsed.select(*keep, "feed_file", "names", F.array(*[F.col("_s").getField(f"c{i}") for i in range(width)]).alias("_v"))

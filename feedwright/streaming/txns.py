@@ -145,16 +145,16 @@ def spend_watermark_stream(
 ) -> None:
     """Daily spend per city by event time.  The watermark trails the latest
     event time seen by ``delay``; a day's row is final once the watermark
-    passes the day's end, and rows for days already final are dropped.
+    reaches that day, and rows for days already final are dropped.
     Finished rows are appended through the file sink (exactly once)."""
     rows = txn_stream(spark, landing).select(
         "city", "amt", event_date("dt").cast("timestamp").alias("event_ts")
     ).where(F.col("event_ts").isNotNull())
     agg = (
         rows.withWatermark("event_ts", delay)
-        .groupBy("city", F.window("event_ts", "1 day").alias("day"))
+        .groupBy("city", "event_ts")  # one value per day: its midnight in the session's time zone
         .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amt").alias("total_amt"))
-        .select("city", F.col("day.start").cast("date").alias("event_date"), "txn_count", "total_amt")
+        .select("city", F.col("event_ts").cast("date").alias("event_date"), "txn_count", "total_amt")
     )
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", output)
     run_available(writer, checkpoint)

@@ -70,3 +70,17 @@ def test_change_log_compaction_keeps_latest_rows(spark):
     write_batch(spark.createDataFrame([("b", 5)], schema), base, 2)
     got = sorted((tuple(r) for r in latest_per_key(spark, base, ["k"], schema).collect()), key=repr)
     assert got == sorted([("a", 2), (None, 1), ("b", 5)], key=repr)
+
+
+def test_watermarked_days_follow_the_session_time_zone(spark):
+    base = run_dir(spark, "zone-test")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for day in (1, 10):
+            arrive(spark, f"{base}/in", [row(day, day, 10.0)])
+            S.spend_watermark_stream(spark, f"{base}/in", f"{base}/out", f"{base}/chk", delay="1 day")
+        days = {r.event_date for r in S.read_spend_watermark(spark, f"{base}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert days == {dt.date(2025, 1, 1)}

@@ -155,14 +155,15 @@ def test_batch_load_restarts_without_loss_or_doubles(spark):
     from feedwright.workspace import run_dir, unique_name
 
     t = make_txns(spark).withColumn("ingest_date", F.to_date("ingest_ts"))
-    name, control, base = unique_name("batches"), unique_name("batches_done"), run_dir(spark, "batches")
-    assert load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2, max_commits=1) == 1
-    load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2, max_commits=1)
-    load_in_batches(spark, t, name, "ingest_date", control, base, rows_per_commit=2)
-    assert len(finished_batches(spark, control)) == 7
-    # Losing the record of finished batches re-runs them all: each batch is
-    # replaced, never added to.
-    load_in_batches(spark, t, name, "ingest_date", unique_name("batches_done"), base, rows_per_commit=3)
+    name, base = unique_name("batches"), run_dir(spark, "batches")
+    assert load_in_batches(spark, t, name, "ingest_date", base, max_commits=1) == 1
+    first = t.agg(F.min("ingest_date")).first()[0]
+    assert {r.ingest_date for r in spark.table(name).collect()} == {first}
+    assert load_in_batches(spark, t, name, "ingest_date", base, max_commits=2) == 2  # the first again, and one more
+    assert len(finished_batches(spark, name)) == 2
+    load_in_batches(spark, t, name, "ingest_date", base)
+    assert len(finished_batches(spark, name)) == 7
+    assert load_in_batches(spark, t, name, "ingest_date", base) == 1
     got = sorted(map(repr, spark.table(name).select(*T.TXN_COLUMNS).collect()))
     assert got == sorted(map(repr, make_txns(spark).collect()))
 
