@@ -102,6 +102,34 @@ def test_class_model_counts(docs):
     assert class_lm.train_class_model(docs.limit(0).select("text"), classes=4).tokens == 0
 
 
+@pytest.mark.parametrize("frequent", [class_lm.FREQUENT, 900])
+def test_every_word_has_the_class_of_its_neighbours(spark, monkeypatch, frequent):
+    """Made-up nouns and verbs in turn, more than there are seeds, all with the same last letter."""
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    rng = np.random.default_rng(2)
+    pick = lambda: int(1500 * rng.random() ** 3)
+    texts = [" ".join(f"n{pick()}x v{pick()}x" for _ in range(100)) for _ in range(200)]
+    model = class_lm.train_class_model(spark.createDataFrame([(t,) for t in texts], "text string"), classes=4)
+    cls = {r.word: r.cls for r in model.words.collect()}
+    seen = Counter(w for t in texts for w in [*t.split(), ""])
+    assert {r.word: r.n for r in model.words.collect()} == seen and len(seen) > 2 * class_lm.SEEDS
+    if frequent > len(seen):  # else two rare neighbours may tell nothing
+        nouns, verbs = ({c for w, c in cls.items() if w.startswith(x)} for x in "nv")
+        assert not nouns & verbs
+
+    sequence = [cls[w] for t in texts for w in [*t.split(), ""]]
+    pairs = np.zeros((4, 4))
+    np.add.at(pairs, ([cls[""], *sequence[:-1]], sequence), 1)
+    assert np.allclose(model.follow, np.log10(class_lm.transitions(pairs)))
+    docs = spark.createDataFrame(list(enumerate(texts[:20])), "doc_id long, text string")
+    for r in class_lm.score_texts(docs, model).collect():
+        words = [*texts[r.doc_id].split(), ""]
+        steps = zip(["", *words], words)
+        assert r.score == pytest.approx(sum(
+            math.log10(seen[b] + 1) + model.follow[cls[a], cls[b]] - model.within[cls[b]] for a, b in steps
+        ))
+
+
 def test_exchange_puts_alike_types_together():
     pairs = np.zeros((6, 6))
     pairs[:3, 3:] = pairs[3:, :3] = 50
