@@ -25,7 +25,7 @@ from feedwright.llm.common import SPACES, read_table
 WINDOW = 8
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_capitals", "n_echo_words",
+    "n_lines", "n_capitals", "n_echo_words", "n_dup_line_words",
 )
 
 
@@ -42,7 +42,7 @@ RULES = (
     Rule("too_short", lambda m: m("n_words") < 20),
     Rule("repeated_passages", lambda m: 100 * m("n_repeat_words") > 30 * m("n_words")),
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
-    Rule("repeated_lines", lambda m: 10 * m("n_dup_lines") > 3 * m("n_lines")),
+    Rule("repeated_lines", lambda m: 10 * m("n_dup_line_words") > 3 * m("n_words")),
     Rule("capitals", lambda m: 2 * m("n_capitals") > m("word_chars")),
     Rule("echoed_words", lambda m: 5 * m("n_echo_words") > m("n_words")),
     Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 25 * m("n_words"))),
@@ -107,7 +107,10 @@ def _measures(text: Column) -> Column:
             F.size(F.filter(h, lambda x, i: (i > 0) & (x == F.get(h, i - 1)))).alias("echoed"),
         )).alias("h"),
     ))
-    of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
+    of_lines = _let(lines, lambda x: _let(F.array_distinct(x), lambda d: F.struct(
+        F.size(x).alias("n"), F.size(d).alias("distinct"),
+        F.when(F.size(d) < F.size(x), F.size(F.array_remove(F.split(F.array_join(d, "\n"), SPACES), ""))).alias("words"),
+    )))
     values = lambda m: {
         "n_words": m["w"]["n"],
         "word_chars": m["w"]["chars"],
@@ -117,6 +120,7 @@ def _measures(text: Column) -> Column:
         "n_lines": m["l"]["n"],
         "n_capitals": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")),
         "n_echo_words": m["w"]["h"]["echoed"],
+        "n_dup_line_words": F.coalesce(m["w"]["n"] - m["l"]["words"], F.lit(0)),
     }
     return _let(F.struct(of_words.alias("w"), of_lines.alias("l")), lambda m: F.struct(
         *[c.cast("long").alias(n) for n, c in values(m).items()]

@@ -51,6 +51,16 @@ def test_rule_measures(docs):
     assert quality_rules.rule_ledger(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_count_by_their_words(spark):
+    body = " ".join(f"w{i}" for i in range(60))
+    short = "\n".join(f"a{i} b{i} c{i}\na{i} b{i} c{i}" for i in range(10))
+    df = spark.createDataFrame([(1, f"read more here\n{body}\nread more here"), (2, short), (3, body)], "doc_id long, text string")
+    row = quality_rules.rule_ledger(df).select(
+        "doc_id", "ledger.n_dup_line_words", quality_rules.passes(F.col("ledger.fail_bits"), quality_rules.STRICT).alias("kept")
+    )
+    assert sorted(map(tuple, row.collect())) == [(1, 3, True), (2, 30, False), (3, 0, True)]
+
+
 def test_rule_ablation(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "fail_bits long")
     found = {r.rule: (r.n_failed, r.n_failed_alone) for r in quality_rules.rule_ablation(ledger, quality_rules.BASE).collect()}
