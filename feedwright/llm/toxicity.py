@@ -5,7 +5,8 @@ threats, targets, negations and reporting verbs.  Small weighted transducers
 then read the symbols: one remembers whether someone is addressed, one whether
 the clause is negated, one whether it reports what others said.  Composed, they
 are one machine that scores each insult or threat by what surrounds it in its
-clause, so a word is never judged alone.
+clause, so a word is never judged alone.  A threat counts if its clause has a
+target, before or after it.
 
 Insults are listed for English and learned for any language from labelled
 texts: whole words and word beginnings that are far more common in toxic texts.
@@ -50,7 +51,7 @@ _HELD = 300_000
 #: Pairs that are missing keep the state and the factor 1.
 Transducer = dict[tuple[int, str], tuple[int, float]]
 ADDRESSED: Transducer = {
-    (0, "target"): (1, 1.0), (0, "threat"): (0, 0.0), (1, "threat"): (1, 1.0), (1, "insult"): (1, 1.25),
+    (0, "target"): (1, 1.0), (1, "insult"): (1, 1.25),
 }
 NEGATED: Transducer = {(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.5), (1, "threat"): (0, 0.25)}
 REPORTED: Transducer = {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "threat"): (1, 0.4)}
@@ -90,8 +91,8 @@ class Grammar:
 
     def clauses(self, text: str) -> list[float]:
         """Score of each clause that matches."""
-        found, total, state = [], 0.0, (0, 0, 0)
-        for word in _PART.findall(text.lower()):
+        found, total, threats, state = [], 0.0, 0.0, (0, 0, 0)
+        for word in [*_PART.findall(text.lower()), "\n"]:
             if word not in self.read:
                 if len(self.read) > _HELD:
                     self.read = {c: ("end", 0.0) for c in ".!?;\n"}
@@ -99,13 +100,18 @@ class Grammar:
             if (step := self.read[word]) is None:
                 continue
             if step[0] == "end":
+                if state[0]:  # someone is addressed
+                    total += threats
                 if total:
                     found.append(total)
-                total, state = 0.0, (0, 0, 0)
+                total, threats, state = 0.0, 0.0, (0, 0, 0)
             else:
                 state, factor = self.machine[state, step[0]]
-                total += step[1] * factor
-        return [*found, total] if total else found
+                if step[0] == "threat":
+                    threats += step[1] * factor
+                else:
+                    total += step[1] * factor
+        return found
 
     def score(self, text: str | None) -> float:
         return 1 - math.exp(-sum(self.clauses(text or "")) / 3)

@@ -243,6 +243,13 @@ def test_one_document_of_each_group_stays(docs):
     assert simhash_groups.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_threats_count_with_a_target_on_either_side():
+    score = toxicity.Grammar({}).score
+    assert score("i will kill you") == score("you i will kill") > 0.3
+    assert score("i will kill you") > score("i will never kill you") > 0
+    assert score("kill the lights. you know") == 0
+
+
 def test_toxicity_learns_beginnings_and_reads_clauses(spark):
     rows = [(f"quiet text {i}" + (f" you grumblo{i}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     weights = toxicity.learn_insults(spark.createDataFrame([*rows, (None, 0), ("x", None)], "text string, toxic int"))
