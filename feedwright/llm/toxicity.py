@@ -40,7 +40,7 @@ LISTED = 3.0
 #: A learned insult needs this log-likelihood ratio, must be this much more common in
 #: toxic than in clean texts (log of the rates), and must make a text toxic at these log-odds.
 EVIDENCE, CONTRAST, ODDS = 20.0, 2.0, 2.0
-#: Most learned insults.
+#: Most learned insults that every task can hold; more are an error.
 LEARNED = 20_000
 #: Lengths of word beginnings, longest first.
 BEGINNINGS = (7, 6, 5, 4)
@@ -158,9 +158,12 @@ def learn_insults(labelled: DataFrame, text: str = "text", label: str = "toxic")
         .groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .select("part", odds.alias("odds"), contrast.alias("contrast"), ratio.alias("ratio"))
         .where((F.col("ratio") >= EVIDENCE) & (F.col("contrast") >= CONTRAST) & (F.col("odds") >= ODDS))
-        .orderBy(F.desc("ratio"), "part").limit(LEARNED)
+        .limit(LEARNED + 1)
     )
-    return {r.part: r.odds for r in parts.collect()}
+    learned = {r.part: r.odds for r in parts.collect()}
+    if len(learned) > LEARNED:
+        raise ValueError(f"more than {LEARNED} insults pass the thresholds; raise EVIDENCE, CONTRAST or ODDS, or LEARNED")
+    return learned
 
 
 def toxicity_score(weights: dict[str, float], text: str = "text") -> Column:

@@ -250,6 +250,13 @@ def test_threats_count_with_a_target_on_either_side():
     assert score("kill the lights. you know") == 0
 
 
+def test_too_many_learned_insults_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNED", 1)
+    rows = [("grumblo" if i % 4 == 0 else "quiet", int(i % 4 == 0)) for i in range(200)]
+    with pytest.raises(ValueError, match="more than 1 insults"):
+        toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+
+
 def test_toxicity_learns_beginnings_and_reads_clauses(spark):
     rows = [(f"quiet text {i}" + (f" you grumblo{i}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     weights = toxicity.learn_insults(spark.createDataFrame([*rows, (None, 0), ("x", None)], "text string, toxic int"))
