@@ -21,9 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.common import read_table, slices
+from feedwright.llm.common import read_table
+from feedwright.llm.word_arrays import by_size
 
 WORDS_AT_ONCE = 5_000
+SLICE_BYTES = 4_000_000
 
 
 def _tokenizer(definition: str):
@@ -54,39 +56,39 @@ def encode_slice(tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), found.flatten())
 
 
-def encode(definition: str, text: str = "text") -> Column:
-    """Ids of a text column; ``definition`` is the tokenizer file's content."""
+def pieces_of(tokenizer) -> pa.Array:
+    """The vocabulary's pieces by id, special tokens included."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = np.full(max(vocabulary.values(), default=0) + 1, "", object)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece
+    return pa.array(pieces, pa.string())
 
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks use the cores
-        tokenizer = _tokenizer(definition)
-        for batch in batches:
-            yield pa.concat_arrays([encode_slice(tokenizer, part) for part in slices(batch)])
 
-    return ids.asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
+def decode_slice(pieces: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """Texts of ids, for tokenizers without a decoder of their own, whose pieces
+    are joined by one space."""
+    ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten())), " ")
 
 
-def decode(definition: str, ids: str = "ids") -> Column:
-    """Text of an id column, special tokens included.  For tokenizers without a
-    decoder of their own, whose pieces are joined by one space."""
+def encode_and_decode(definition: str, text: str = "text") -> Column:
+    """``ids`` of a text column and the text they decode to, ``decoded``;
+    ``definition`` is the tokenizer file's content.  Both come from one step, so
+    a task holds one tokenizer and a slice of texts."""
 
-    @F.arrow_udf("string")
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _tokenizer(definition).get_vocab(with_added_tokens=True)
-        pieces = np.full(max(vocabulary.values(), default=0) + 1, "", object)
-        for piece, i in vocabulary.items():
-            pieces[i] = piece
-        table = pa.array(pieces, pa.string())
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks use the cores
+        tokenizer = _tokenizer(definition)
+        pieces = pieces_of(tokenizer)
         for batch in batches:
             parts = []
-            for part in slices(batch):
-                ends = part.offsets.to_numpy() - part.offsets[0].as_py()
-                joined = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(part.flatten()))
-                parts.append(pc.binary_join(joined, " "))
-            yield pa.concat_arrays(parts)
+            for texts in by_size(batch, SLICE_BYTES):
+                ids = encode_slice(tokenizer, texts)
+                parts.append(pa.StructArray.from_arrays([ids, decode_slice(pieces, ids)], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
 
-    return text.asNondeterministic()(F.coalesce(F.col(ids), F.array().cast("array<int>")))
+    return F.arrow_udf(coded, "ids array<int>, decoded string").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
 
 def load_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -99,7 +101,7 @@ def load_definition(folder: str | None = None, name: str = "word_bpe_49k.json")
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, ids, decoded`` of every document."""
     definition = load_definition(tokenizer_dir)
-    return docs.select("doc_id", encode(definition).alias("ids")).withColumn("decoded", decode(definition))
+    return docs.select("doc_id", encode_and_decode(definition).alias("coded")).select("doc_id", "coded.*")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def last_bytes(words: pa.Array) -> np.ndarray:
     """Last byte of each word; 256 for the end token."""
-    return np.array([w[-1] if w else 256 for w in pc.cast(words, pa.binary()).to_pylist()], np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"\0", np.uint8)
+    ends = np.frombuffer(words.buffers()[1] or b"\0" * 4, np.int32)[words.offset : words.offset + len(words) + 1]
+    if not len(words):
+        return np.zeros(0, np.int64)
+    return np.where(ends[1:] > ends[:-1], data[np.maximum(ends[1:] - 1, 0)].astype(np.int64), 256)
 
 
 class Types:
@@ -87,8 +91,8 @@ class Types:
         """Type of each listed word, -1 for others."""
         return np.append(self.own, -1)[self.place(words)]
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        own = self.of_listed(words)
+    def of(self, words: pa.Array, place: np.ndarray | None = None) -> np.ndarray:
+        own = np.append(self.own, -1)[self.place(words) if place is None else place]
         return np.where(own >= 0, own, self.last[last_bytes(words)])
 
 
@@ -180,10 +184,11 @@ def choose_classes(texts: DataFrame, known: Types, pairs: np.ndarray, every: boo
                     continue
                 _, tokens = tokens_of(part)
                 index, table = tokens.indices.to_numpy().astype(np.int64), tokens.dictionary
-                seq = known.of(table)[index]
+                place = known.place(table)
+                seq = known.of(table, place)[index]
                 before, after = np.concatenate([[known.end], seq[:-1]]), np.concatenate([seq[1:], [known.end]])
                 if not every:
-                    listed = (known.place(table) >= 0)[index]
+                    listed = (place >= 0)[index]
                     index, before, after = index[listed], before[listed], after[listed]
                 at, n = np.unique(np.concatenate([before, k + after]) + np.tile(index * 2 * k, 2), return_counts=True)
                 found = np.empty(len(at), CONTEXT)
@@ -326,7 +331,7 @@ def train_class_model(texts: DataFrame, classes: int = CLASSES) -> ClassModel:
     pairs = member.T @ pairs @ member
     table = pa.array([r.word for r in frequent], pa.string())
     known = Types(table, cls[seeds.of(table)], cls[seeds.last], classes)
-    least = min([r.n for r in frequent if r.word], default=1)
+    least = min([r.n for r in frequent if r.word], default=2**62)  # none listed: none collected
     for left in reversed(range(ROUNDS)):
         chosen = choose_classes(texts, known, pairs, every=not left)
         if not left:

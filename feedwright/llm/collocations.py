@@ -38,6 +38,8 @@ COUNTS = "lang string, phrase string, n long"
 #: Pairs to continue are marked in a table of this many bits (a prime), however
 #: many there are; two pairs on one bit only cause more phrases to be counted.
 BITS = 33_554_393
+#: Text that a task counts at once; fewer bytes take less memory and give more partial counts.
+SLICE_BYTES = 3_000_000
 #: The first frontier reaches down to the score at this multiple of the phrases wanted.
 REACH = 2
 
@@ -79,7 +81,7 @@ def _rows(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
     for batch in batches:
         at = 0
-        for texts in by_size(batch["text"]):
+        for texts in by_size(batch["text"], SLICE_BYTES):
             yield _Slice(batch.slice(at, len(texts)))
             at += len(texts)
 

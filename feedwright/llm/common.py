@@ -23,6 +23,13 @@ def fold_of(id_col: str, folds: int) -> Column:
     return (F.crc32(key.cast("binary")) % folds).cast("int")
 
 
+def labels_to_learn_from(labels: DataFrame, label: str, most: int = 100_000) -> DataFrame:
+    """``doc_id`` and ``label`` of at most ``most`` labelled documents, the same
+    ones each time, for a broadcast join: no text is shuffled to its label."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", label).limit(most))
+
+
 def utf8(col: str) -> Column:
     """A text column as UTF-8 bytes; null becomes empty."""
     return F.coalesce(F.col(col), F.lit("")).cast("binary")

@@ -5,11 +5,14 @@ threats, targets, negations and reporting verbs.  Small weighted transducers
 then read the symbols: one remembers whether someone is addressed, one whether
 the clause is negated, one whether it reports what others said.  Composed, they
 are one machine that scores each insult or threat by what surrounds it in its
-clause, so a word is never judged alone.  A threat counts if its clause has a
-target, before or after it.
+clause, so a listed word is never judged alone.  A threat, in any form of its
+verb, counts if its clause names a victim, before or after it; an insult that
+the labels don't confirm counts in full if someone is addressed.
 
 Insults are listed for English and learned for any language from labelled
 texts: whole words and word beginnings that are far more common in toxic texts.
+Labels also move the weight of each listed word, down to nothing if clean texts
+use it as often as toxic ones.
 
 Defined results: a text that is null, empty or without a matching clause scores
 0; without labels only the listed words count; null labels are ignored;
@@ -27,16 +30,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.common import fold_of, read_table
+from feedwright.llm.common import fold_of, labels_to_learn_from, read_table
 
 INSULTS = "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile dumb filthy vermin coward".split()
-THREATS = "kill hurt destroy beat shoot stab strangle töten umbringen tuer frapper matar golpear".split()
-TARGETS = "you your yours they them he she him her du dich ihr sie tu toi vous elle él ella usted ustedes".split()
+THREATS = "kill hurt destroy beat beaten shoot shot stab strangle töten umbringen tuer frapper matar golpear".split()
+#: Who can be addressed, and who of them can be the victim of a threat.
+TARGETS = "they he she du sie tu elle él ella".split()
+VICTIMS = "you your yours them him her dich euch ihn ihr toi vous te lui ti usted ustedes".split()
 NEGATIONS = "not never no without nicht kein keine nie pas jamais sans nunca sin".split()
 REPORTS = "said says called wrote quoted claimed sagte schrieb nannte dit écrit dijo escribió llamó".split()
 
-#: Weight of a listed insult or threat that the labels say nothing about.
-LISTED = 3.0
+#: Weight of a listed insult or threat that the labels say nothing about, and how many
+#: labelled texts it takes to move it half way to what they say.
+LISTED, TRUST = 3.0, 10
+#: Share of an unconfirmed insult's weight that counts where nobody is addressed.
+UNADDRESSED = 0.25
 #: A learned insult needs this log-likelihood ratio, must be this much more common in
 #: toxic than in clean texts (log of the rates), and must make a text toxic at these log-odds.
 EVIDENCE, CONTRAST, ODDS = 20.0, 2.0, 2.0
@@ -45,17 +53,30 @@ LEARNED = 20_000
 #: Lengths of word beginnings, longest first.
 BEGINNINGS = (7, 6, 5, 4)
 _PART = re.compile(r"\w+|[.!?;\n]")
+_NOT = re.compile(r"n['’]t\b")
 _HELD = 300_000
 
 #: A transducer: (state, symbol) -> (next state, factor of an insult or threat read there).
 #: Pairs that are missing keep the state and the factor 1.
 Transducer = dict[tuple[int, str], tuple[int, float]]
 ADDRESSED: Transducer = {
-    (0, "target"): (1, 1.0), (1, "insult"): (1, 1.25),
+    (0, "target"): (1, 1.0), (0, "victim"): (2, 1.0), (1, "victim"): (2, 1.0),
+    (1, "insult"): (1, 1.25), (2, "insult"): (2, 1.25),
 }
-NEGATED: Transducer = {(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.5), (1, "threat"): (0, 0.25)}
-REPORTED: Transducer = {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "threat"): (1, 0.4)}
-SYMBOLS = ("insult", "threat", "target", "negation", "report")
+NEGATED: Transducer = {
+    (0, "negation"): (1, 1.0), (1, "insult"): (0, 0.5), (1, "listed"): (0, 0.25), (1, "threat"): (0, 0.25),
+}
+REPORTED: Transducer = {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "listed"): (1, 0.6), (1, "threat"): (1, 0.4)}
+SYMBOLS = ("insult", "listed", "threat", "target", "victim", "negation", "report")
+
+
+def forms(verb: str) -> list[str]:
+    """A verb with its English endings."""
+    stem = verb.removesuffix("e")
+    return [verb, verb + "s", stem + "ed", stem + "ing", verb + verb[-1] + "ed", verb + verb[-1] + "ing"]
+
+
+THREAT_FORMS = [form for verb in THREATS for form in forms(verb)]
 
 
 def compose(*machines: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], float]]:
@@ -69,15 +90,16 @@ def compose(*machines: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tu
 
 
 class Grammar:
-    """Scores texts; ``weights`` are learned insults."""
+    """Scores texts; ``weights`` are learned insults and weights of listed words."""
 
     def __init__(self, weights: dict[str, float]):
         self.machine = compose(ADDRESSED, NEGATED, REPORTED)
         self.weights = weights
         self.listed = {
             **{w: ("report", 0.0) for w in REPORTS}, **{w: ("negation", 0.0) for w in NEGATIONS},
-            **{w: ("target", 0.0) for w in TARGETS}, **{w: ("threat", LISTED) for w in THREATS},
-            **{w: ("insult", weights.get(w, LISTED)) for w in INSULTS},
+            **{w: ("target", 0.0) for w in TARGETS}, **{w: ("victim", 0.0) for w in VICTIMS},
+            **{w: ("threat", weights.get(w, LISTED)) for w in THREAT_FORMS},
+            **{w: ("insult" if weights.get(w, 0) > LISTED else "listed", weights.get(w, LISTED)) for w in INSULTS},
         }
         self.read: dict[str, tuple[str, float] | None] = {c: ("end", 0.0) for c in ".!?;\n"}
 
@@ -91,8 +113,8 @@ class Grammar:
 
     def clauses(self, text: str) -> list[float]:
         """Score of each clause that matches."""
-        found, total, threats, state = [], 0.0, 0.0, (0, 0, 0)
-        for word in [*_PART.findall(text.lower()), "\n"]:
+        found, total, threats, listed, state = [], 0.0, 0.0, 0.0, (0, 0, 0)
+        for word in [*_PART.findall(_NOT.sub(" not", text.lower())), "\n"]:
             if word not in self.read:
                 if len(self.read) > _HELD:
                     self.read = {c: ("end", 0.0) for c in ".!?;\n"}
@@ -100,15 +122,16 @@ class Grammar:
             if (step := self.read[word]) is None:
                 continue
             if step[0] == "end":
-                if state[0]:  # someone is addressed
-                    total += threats
+                total += listed * (1.25 if state[0] else UNADDRESSED) + (threats if state[0] == 2 else 0)
                 if total:
                     found.append(total)
-                total, threats, state = 0.0, 0.0, (0, 0, 0)
+                total, threats, listed, state = 0.0, 0.0, 0.0, (0, 0, 0)
             else:
                 state, factor = self.machine[state, step[0]]
                 if step[0] == "threat":
                     threats += step[1] * factor
+                elif step[0] == "listed":
+                    listed += step[1] * factor
                 else:
                     total += step[1] * factor
         return found
@@ -119,7 +142,8 @@ class Grammar:
 
 def learn_insults(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[str, float]:
     """Log-odds of words and word beginnings (marked ``*``) that are far more
-    common in texts labelled 1.  Counts cover all labelled texts."""
+    common in texts labelled 1, and the weights of listed words that these texts
+    hold.  Counts cover all given texts."""
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
@@ -156,12 +180,14 @@ def learn_insults(labelled: DataFrame, text: str = "text", label: str = "toxic")
     parts = (
         rows.mapInArrow(presence, "part string, clean bigint, toxic bigint")
         .groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .select("part", odds.alias("odds"), contrast.alias("contrast"), ratio.alias("ratio"))
-        .where((F.col("ratio") >= EVIDENCE) & (F.col("contrast") >= CONTRAST) & (F.col("odds") >= ODDS))
-        .limit(LEARNED + 1)
+        .select("part", (a + b).alias("n"), odds.alias("odds"), contrast.alias("contrast"), ratio.alias("ratio"))
     )
-    learned = {r.part: r.odds for r in parts.collect()}
-    if len(learned) > LEARNED:
+    strong = (F.col("ratio") >= EVIDENCE) & (F.col("contrast") >= CONTRAST) & (F.col("odds") >= ODDS)
+    moved = F.greatest(F.lit(0.0), (F.col("n") * F.col("contrast") + TRUST * LISTED) / (F.col("n") + TRUST))
+    listed = F.col("part").isin([*INSULTS, *THREAT_FORMS])
+    found = parts.where(strong | listed).select("part", F.when(strong, F.col("odds")).otherwise(moved).alias("weight"))
+    learned = {r.part: r.weight for r in found.limit(LEARNED + len(INSULTS + THREAT_FORMS) + 1).collect()}
+    if len(learned.keys() - {*INSULTS, *THREAT_FORMS}) > LEARNED:
         raise ValueError(f"more than {LEARNED} insults pass the thresholds; raise EVIDENCE, CONTRAST or ODDS, or LEARNED")
     return learned
 
@@ -180,7 +206,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from three of four folds."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = fold_of("doc_id", 4) == 2
-    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    labels = labels_to_learn_from(read_table(spark, root, "labels").where(~held_out), "toxic")
     weights = learn_insults(docs.join(labels, "doc_id"))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity_score(weights).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")

@@ -250,6 +250,22 @@ def test_threats_count_with_a_target_on_either_side():
     assert score("kill the lights. you know") == 0
 
 
+def test_clauses_that_only_look_toxic():
+    """Made-up sentences around the same words, judged without labels."""
+    toxic = toxicity.Grammar({}).score
+    for text in ("I don't want to hurt you", "I didn’t hurt him", "Please take out the trash", "They shoot the film in May"):
+        assert toxic(text) < 0.3, text
+    for text in ("I am killing you", "we stabbed him", "you trash", "trash, that is what you are"):
+        assert toxic(text) >= 0.3, text
+
+
+def test_labels_lower_listed_words(spark):
+    """In these made-up texts a threat and an insult are everyday words."""
+    rows = [("shoot them a mail", 0), ("the trash of you all", 0), ("grumblo", 1)] * 60
+    score = toxicity.Grammar(toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))).score
+    assert score("I shoot you") < 0.3 and score("you trash") < 0.3 <= score("you idiot")
+
+
 def test_too_many_learned_insults_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "LEARNED", 1)
     rows = [("grumblo" if i % 4 == 0 else "quiet", int(i % 4 == 0)) for i in range(200)]
