@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm import bpe_codec, decontaminate, quality_rules, rule_ensemble, simhash_groups
-from feedwright.llm.common import read_table
+from feedwright.llm.common import labels_to_learn_from, read_table
 from feedwright.workspace import run_dir
 
 
@@ -30,8 +30,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drops documents that score below one half.  The rules already removed
     most poor documents, so the classifier learns from the labelled ones among
     all documents."""
-    labels = read_table(spark, sf_dir, "labels")
-    labelled = read_table(spark, sf_dir, "documents").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    labels = labels_to_learn_from(read_table(spark, sf_dir, "labels"), "quality")
+    labelled = read_table(spark, sf_dir, "documents").join(labels, "doc_id", "left_semi")
     model = rule_ensemble.fit_quality(rule_ensemble.measure_texts(labelled), labels)
     return rule_ensemble.good_texts(docs, model)
 
