@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from feedwright.plans import bids, contacts, customers, database, people, sales, transactions
+from feedwright.plans import bids, contacts, customers, database, exports, people, sales, transactions, trends
 
-MODULES = [customers, transactions, sales, bids, contacts, people, database]
+MODULES = [customers, transactions, sales, bids, contacts, people, database, trends, exports]
 
 
 def jobs() -> dict:

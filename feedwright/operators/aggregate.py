@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwright.workspace import shared_dir
+
 
 def count_rows(df: DataFrame, name: str = "n_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -45,3 +47,22 @@ def group_having(df: DataFrame, keys: Sequence[str], col: str, threshold: float,
                  names: tuple[str, str] = ("total", "mean")) -> DataFrame:
     """Groups whose total is strictly above ``threshold``."""
     return group_sum_avg(df, keys, col, names).where(F.col(names[0]) > threshold)
+
+
+def totals_before(df: DataFrame, order: str, columns: Sequence[str], prefix: str = "prior_") -> DataFrame:
+    """``df`` with the sum of each column over all rows before it; null in the
+    first row.  ``order`` is unique and not null.
+
+    Rows are dealt out in ranges of ``order`` and added up range by range; only
+    the ranges' own totals, one row each, are summed across ranges."""
+    shared_dir(df.sparkSession)
+    ranges = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range").agg(*[F.sum(c).alias(f"_{c}") for c in columns]).select(
+        "_range", *[F.sum(f"_{c}").over(before(Window.orderBy("_range"))).alias(f"_{c}") for c in columns]
+    )
+    inside = before(Window.partitionBy("_range").orderBy(order))
+    either = lambda c: F.coalesce(F.sum(c).over(inside) + F.coalesce(f"_{c}", F.lit(0)), F.col(f"_{c}"))
+    return ranges.join(totals, "_range").withColumns({f"{prefix}{c}": either(c) for c in columns}).select(
+        *df.columns, *[f"{prefix}{c}" for c in columns]
+    )

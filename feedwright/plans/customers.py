@@ -9,15 +9,18 @@ one scan, one shuffle and code-generated projections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.rules import PROFESSION_SYNONYMS, UNKNOWN_PROFESSION
 from feedwright.functions.text import categorize, display_name, empty_to_null, merge_fields, normalize_name, salted_sha256, strict_int
+from feedwright.operators.aggregate import totals_before
 from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values, strip_trailer
 from feedwright.operators.enrich import add_surrogate_key, curate, keep_customers, spread_by_pattern
-from feedwright.operators.sql import curate_in_sql
-from feedwright.plans.common import feed, output_dir, table_name
+from feedwright.operators.sql import curate_in_sql, register_rules
+from feedwright.plans.common import feed, output_dir, table, table_name
 from feedwright.sinks.tables import save_table
 from feedwright.sinks.files import write_single_file
 from feedwright.sources.delimited import (
@@ -34,6 +37,9 @@ from feedwright.sources.delimited import (
 
 CUSTOMER_FEED = "customer_feed"
 
+# A file is suspect when its share of rejected lines is more than 5/4 of the earlier files'.
+DRIFT = (5, 4)
+
 # Salt of the shareable name mask.
 NAME_MASK_SALT = "cust-salt-01"
 
@@ -45,10 +51,10 @@ def customer_lines(spark: SparkSession, root: str) -> DataFrame:
 # -- transforms over feed lines ------------------------------------------------
 
 
-def keyed_customers(lines: DataFrame) -> DataFrame:
+def keyed_customers(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Five-field rows with a key, UNKNOWN default and synonyms applied,
-    before repeated rows collapse."""
-    rows = customer_rows(lines).where(F.col("custid").isNotNull())
+    before repeated rows collapse, and the columns ``keep`` of their lines."""
+    rows = customer_rows(lines, keep).where(F.col("custid").isNotNull())
     prof = replace_values(F.coalesce(F.col("custprofession"), F.lit(UNKNOWN_PROFESSION)), PROFESSION_SYNONYMS)
     return rows.withColumn("custprofession", prof)
 
@@ -234,3 +240,49 @@ def customer_feed_rejects_by_file(spark: SparkSession, root: str) -> DataFrame:
     broken upstream export (one partial aggregation over the rejects)."""
     rejects = reject_lines(customer_lines(spark, root))
     return rejects.groupBy("feed_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def customer_feed_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed file's share of rejected lines against that of all files before
+    it, to flag a broken export early.  Suspect files count for later ones."""
+    lines = customer_lines(spark, root)
+    rejected = reject_lines(lines).groupBy("feed_file").agg(F.count(F.lit(1)).alias("n"))
+    files = lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("line_count")).join(rejected, "feed_file", "left")
+    files = files.select("feed_file", "line_count", F.coalesce("n", F.lit(0)).alias("rejected_count"))
+    wide = lambda c: F.col(c).cast("decimal(18, 0)")
+    over = DRIFT[1] * wide("rejected_count") * wide("prior_line_count") > DRIFT[0] * wide("prior_rejected_count") * wide("line_count")
+    return totals_before(files, "feed_file", ["line_count", "rejected_count"]).select(
+        "feed_file", "line_count", "rejected_count", (F.col("rejected_count") / F.col("line_count")).alias("reject_share"),
+        (F.col("prior_rejected_count") / F.col("prior_line_count")).alias("prior_share"),
+        F.coalesce(over, F.lit(False)).alias("suspect"),
+    )
+
+
+def unify_customer_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per customer id of the feed or the database.
+
+    The database is trusted first, field by field; where both sides have a value
+    and differ by more than case and padding, the field is listed as a conflict.
+    The e-mail and category rules are called by name, as SQL users do."""
+    lines = customer_lines(spark, root)
+    register_rules(spark)
+    rows = keyed_customers(lines, keep=("feed_file", "line_no"))
+    last = first_per_key(rows, ["custid"], [F.desc("feed_file"), F.desc("line_no")]).withColumn("feed_id", F.col("custid").cast("long"))
+    both = table(spark, root, "db_customer").join(last.drop("custid"), F.col("custid") == F.col("feed_id"), "full")
+    differ = {
+        "firstname": normalize_name("firstname") != normalize_name("custfname"),
+        "lastname": normalize_name("lastname") != normalize_name("custlname"),
+        "age": F.col("age") != F.col("custage"),
+    }
+    merged = both.select(
+        F.coalesce("custid", "feed_id").alias("custid"),
+        F.when(F.col("feed_id").isNull(), "database").when(F.col("custid").isNull(), "feed").otherwise("both").alias("source"),
+        F.coalesce("firstname", "custfname").alias("firstname"), F.coalesce("lastname", "custlname").alias("lastname"),
+        F.coalesce("age", "custage").alias("age"), F.col("custprofession").alias("profession"), "city", "createdt",
+        F.array_compact(F.array(*[F.when(d, F.lit(n)) for n, d in differ.items()])).alias("conflicts"),
+    )
+    return merged.select(
+        "custid", "source", "firstname", "lastname", "age", "profession", "city", "createdt",
+        F.expr("derive_email(concat(firstname, ' ', lastname), custid)").alias("mailid"),
+        F.expr("categorize(profession)").alias("cat"), "conflicts",
+    )

@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.dates import in_trailing_months, parse_date
+from feedwright.functions.text import normalize_name
 from feedwright.operators.cleanse import first_per_key
+from feedwright.operators.dimensions import add_members, with_key
 from feedwright.operators.joins import denormalize, flag_activity, lookup_left, orphans
 from feedwright.operators.ranking import nth_within, rank_within_split, top_k
 from feedwright.plans.common import lasting_name, output_dir, table, table_name
 from feedwright.plans.customers import cleansed_customers, curated_customers, customer_lines
 from feedwright.sinks.files import write_single_file
 from feedwright.sinks.tables import rebuild_table
-from feedwright.workspace import shared_dir
+from feedwright.workspace import lasting_dir, shared_dir
 
 TXNS = "txns"
 TXN_COLUMNS = ["txnid", "dt", "cid", "amt", "category", "product", "city", "state", "transtype", "ingest_ts"]
@@ -444,7 +446,35 @@ def append_txn_batches(spark: SparkSession, root: str, stop_after: int | None =
     from feedwright.operators.batches import load_in_batches
 
     source = txns(spark, root).withColumn("ingest_date", F.to_date("ingest_ts"))
-    name, base = table_name("txns_batches"), output_dir(spark, "txn_batches")
+    name = lasting_name("txns_batches", root)
+    base = lasting_dir(spark, name)
     load_in_batches(spark, source, name, "ingest_date", base, max_commits=stop_after)
     load_in_batches(spark, source, name, "ingest_date", base)
     return spark.table(name).select(*TXN_COLUMNS)
+
+
+# -- star schema ---------------------------------------------------------------
+
+DIMENSIONS = {"place": ["city", "state"], "article": ["category", "product"]}
+
+
+def publish_txn_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions as a fact table with place and article dimensions.
+
+    Names are stripped and upper-cased first, so spellings of one city share a
+    place.  Dimensions and their keys last from run to run; the fact table is
+    published anew."""
+    facts = latest_versions(txns(spark, root)).select(
+        "txnid", event_date("dt").alias("event_date"), "cid",
+        *[normalize_name(c).alias(c) for c in ("city", "state", "category", "product", "transtype")], "amt",
+    )
+    for dimension, columns in DIMENSIONS.items():
+        name = lasting_name(f"dim_{dimension}", root)
+        members = add_members(spark, facts, columns, f"{dimension}_key", name, lasting_dir(spark, name))
+        facts = with_key(facts, members, columns, f"{dimension}_key")
+    name = lasting_name("fact_txns", root)
+    facts = facts.select(
+        "txnid", "event_date", "cid", "place_key", "city", "state", "article_key", "category", "product", "transtype", "amt"
+    )
+    rebuild_table(spark, facts, name, output_dir(spark, "fact_txns"))
+    return spark.table(name)

@@ -62,7 +62,7 @@ def split_fields(line: Column | str = "line", sep: str = ",", drop_trailing_empt
     c = F.col(line) if isinstance(line, str) else line
     if drop_trailing_empty:
         esc = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-        c = F.regexp_replace(c, f"(?:{esc})+$", "")
+        c = F.regexp_replace(c, rf"(?:{esc})+\z", "")
     return F.split(c, "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep, -1)
 
 
@@ -181,12 +181,13 @@ def read_delimited(
     return out
 
 
-def customer_rows(lines: DataFrame) -> DataFrame:
+def customer_rows(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Five-field customer rows: exactly five comma fields, text exactly as
     stored, empty fields NULL, custid and custage strict 32-bit integers."""
     parts = split_fields("line")
-    staged = lines.select(parts.alias("_f")).where(F.size("_f") == len(CUSTOMER_FIELDS))
+    staged = lines.select(*keep, parts.alias("_f")).where(F.size("_f") == len(CUSTOMER_FIELDS))
     return staged.select(
+        *keep,
         *[typed_field(_field(F.col("_f"), i), f.dataType).alias(f.name) for i, f in enumerate(CUSTOMER_SCHEMA.fields)]
     )
 

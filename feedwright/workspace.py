@@ -43,6 +43,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/feedwright/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder below the shared folder that every run finds under ``name``."""
+    return f"{shared_dir(spark)}/feedwright/lasting/{name}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe table or view name that no other run uses."""
     clean = re.sub(r"[^0-9A-Za-z_]", "_", prefix)
