@@ -177,3 +177,19 @@ def test_pair_counts_equal_join_counts(spark, make_lines):
     a = sorted(map(repr, T.recency_feed(T.wide_table(cur, t), max_group_rows=2, key_counts=T.pair_counts(cur, t)).collect()))
     b = sorted(map(repr, T.recency_feed(T.wide_table(cur, t)).collect()))
     assert a == b
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    from feedwright.operators.merge import merge_into_table
+    from feedwright.workspace import unique_name
+
+    name = unique_name("bucket_test")
+    rows = spark.range(200).select("id", F.lit(1).alias("v"))
+    files = lambda: {r[0] for r in spark.table(f"{name}_buckets").select(F.input_file_name()).distinct().collect()}
+    assert merge_into_table(spark, rows, name, "id", [F.col("v")], buckets=8) == list(range(8))
+    before = files()
+    (bucket,) = merge_into_table(spark, rows.where("id = 7").withColumn("v", F.lit(2)), name, "id", [F.col("v")], buckets=99)
+    kept = {f for f in before if f"_bucket={bucket}/" not in f}
+    assert len(kept) >= 7 and files() & before == kept
+    assert {(r.id, r.v) for r in spark.table(name).collect()} == {(i, 2 if i == 7 else 1) for i in range(200)}
+    assert merge_into_table(spark, rows.limit(0), name, "id", [F.col("v")]) == []
