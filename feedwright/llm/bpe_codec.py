@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from feedwright.llm.common import read_table
 from feedwright.llm.word_arrays import by_size
 
-WORDS_AT_ONCE = 5_000
-SLICE_BYTES = 4_000_000
+WORDS_AT_ONCE = 2_000
+SLICE_BYTES = 1_000_000
 
 
 def _tokenizer(definition: str):
@@ -82,11 +82,9 @@ def encode_and_decode(definition: str, text: str = "text") -> Column:
         tokenizer = _tokenizer(definition)
         pieces = pieces_of(tokenizer)
         for batch in batches:
-            parts = []
             for texts in by_size(batch, SLICE_BYTES):
                 ids = encode_slice(tokenizer, texts)
-                parts.append(pa.StructArray.from_arrays([ids, decode_slice(pieces, ids)], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+                yield pa.StructArray.from_arrays([ids, decode_slice(pieces, ids)], ["ids", "decoded"])
 
     return F.arrow_udf(coded, "ids array<int>, decoded string").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))
 
