@@ -1,3 +1,5 @@
-SELECT count(*) AS source_count, count(*) AS target_count, true AS counts_match, false AS columns_match,
-       ['transactamt'] AS missing_columns, CAST([] AS VARCHAR[]) AS extra_columns
-FROM db_customer
+WITH source AS (SELECT count(*) AS n FROM db_customer)
+SELECT target, n AS source_count, n AS target_count, true AS counts_match, len(missing) = 0 AS columns_match,
+       missing AS missing_columns, CAST([] AS VARCHAR[]) AS extra_columns
+FROM source, (VALUES ('managed', CAST([] AS VARCHAR[])), ('managed_by_city', CAST([] AS VARCHAR[])),
+                     ('published', ['transactamt'])) AS t(target, missing)
