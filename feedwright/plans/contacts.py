@@ -1,15 +1,17 @@
 """Contact jobs: many CSV exports in several folders read as one table, each
-file matched to the standard columns by its own header; header checks,
-e-mail deduplication and identity clusters over shared e-mails and phones."""
+file matched to the standard columns by its own header; header checks, e-mail
+deduplication, identity clusters over shared e-mails and phones, and contacts
+found among the customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import digits_only, strict_int
+from feedwright.functions.text import digits_only, merge_fields, normalize_name, strict_int
 from feedwright.operators.graph import connected_components
-from feedwright.plans.common import feed, table_name
+from feedwright.operators.matching import one_typo_apart
+from feedwright.plans.common import feed, table, table_name
 from feedwright.sinks.tables import save_table
 from feedwright.sources.csv_lines import CsvDialect, header_names, parse_by_header
 from feedwright.sources.feeds import data_lines, is_header
@@ -137,3 +139,35 @@ def contact_household_summary(spark: SparkSession, root: str) -> DataFrame:
         "n_phones",
         "n_names",
     )
+
+
+def known_customers(contacts: DataFrame, customers: DataFrame) -> DataFrame:
+    """For each contact row (``feed_file, line_no``, names and city) the customers
+    of the same city whose full name is equal or one typing error away: their
+    number, the smallest distance, and the customer if only one is that close.
+
+    Customers are first counted per city and name, and names are compared once,
+    so a name that very many rows carry costs no more than others."""
+    given = lambda c: F.when(normalize_name(c) != "", normalize_name(c))
+    person = lambda first, last: [given("city").alias("place"), merge_fields(given(first), given(last)).alias("name")]
+    people = contacts.select("feed_file", "line_no", *person("first_name", "last_name"))
+    named = customers.select("custid", *person("firstname", "lastname")).dropna(subset=["place", "name"])
+    carried = named.groupBy("place", F.col("name").alias("other")).agg(F.count(F.lit(1)).alias("n"), F.min("custid").alias("one"))
+    close = one_typo_apart(people, named, "place", "name").join(carried, ["place", "other"])
+    # At most one of the names is equal; it counts before those with an error.
+    equal = F.struct("n", "one")
+    found = close.groupBy("place", "name").agg(
+        F.sum("n").alias("candidates"), F.min("distance").alias("distance"),
+        F.coalesce(F.max(F.when(F.col("distance") == 0, equal)), F.struct(F.sum("n").alias("n"), F.min("one").alias("one"))).alias("best"),
+    )
+    return people.join(found, ["place", "name"], "left").select(
+        "feed_file", "line_no", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"), "distance",
+        F.when(F.col("best.n") == 1, F.col("best.one")).alias("custid"),
+    )
+
+
+def match_contacts_to_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Which people in the contact exports are customers already, although the
+    two share no id and a name may hold a typing error."""
+    rows = contact_rows(feed(spark, root, "contact_feed"), keep=("feed_file", "line_no"))
+    return known_customers(rows, table(spark, root, "db_customer"))

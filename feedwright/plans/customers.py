@@ -19,8 +19,9 @@ from feedwright.functions.text import categorize, display_name, empty_to_null, m
 from feedwright.operators.aggregate import totals_before
 from feedwright.operators.cleanse import check_trailers, cleanse, drop_incomplete, first_per_key, replace_values, strip_trailer
 from feedwright.operators.enrich import add_surrogate_key, curate, keep_customers, spread_by_pattern
+from feedwright.operators.history import add_deliveries
 from feedwright.operators.sql import curate_in_sql, register_rules
-from feedwright.plans.common import feed, output_dir, table, table_name
+from feedwright.plans.common import feed, lasting_name, output_dir, table, table_name
 from feedwright.sinks.tables import save_table
 from feedwright.sinks.files import write_single_file
 from feedwright.sources.delimited import (
@@ -286,3 +287,19 @@ def unify_customer_sources(spark: SparkSession, root: str) -> DataFrame:
         F.expr("derive_email(concat(firstname, ' ', lastname), custid)").alias("mailid"),
         F.expr("categorize(profession)").alias("cat"), "conflicts",
     )
+
+
+def customer_history_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a customer's name, age and profession over the feed's
+    files, the current one marked.
+
+    The newest file is added by itself, as it arrives after the others; files
+    that the history already holds are not read into it again."""
+    rows = keyed_customers(customer_lines(spark, root), keep=("feed_file", "line_no"))
+    states = first_per_key(rows, ["feed_file", "custid"], [F.desc("line_no")])
+    newest = rows.agg(F.max("feed_file")).first()[0]
+    name, values = lasting_name("customer_history", root), ["custfname", "custlname", "custage", "custprofession"]
+    path = output_dir(spark, "customer_history")
+    for due in (states.where(F.col("feed_file") < F.lit(newest)), states):
+        add_deliveries(spark, due, name, "custid", values, "feed_file", path)
+    return spark.table(name)
