@@ -3,6 +3,7 @@
 import datetime as dt
 
 from feedwright.streaming import txns as S
+from feedwright.streaming.enrichment import enriched_txn_stream, read_enriched
 from feedwright.workspace import run_dir
 
 SCHEMA = ("txnid bigint, dt string, cid bigint, amt double, category string, product string, "
@@ -84,3 +85,26 @@ def test_watermarked_days_follow_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert days == {dt.date(2025, 1, 1)}
+
+
+def test_transactions_wait_for_their_customer(spark):
+    base = run_dir(spark, "enrichment-test")
+
+    def step(transactions, lines):
+        arrive(spark, f"{base}/txns", transactions)
+        feed = [("f", n, line) for n, line in lines]
+        spark.createDataFrame(feed, "feed_file string, line_no int, line string").write.mode("append").parquet(f"{base}/lines")
+        for _ in range(2):  # the second run finds nothing new
+            enriched_txn_stream(spark, f"{base}/txns", f"{base}/lines", f"{base}/out", f"{base}/log", f"{base}/chk")
+        return sorted((r.txnid, r.cid, r.amt, r.profession, r.cat) for r in read_enriched(spark, f"{base}/out").collect())
+
+    judge, stars = ("Judge", "Government"), ("Stars", "Others")
+    # Made-up customers: 1 is known from the start, 2 comes last, 3 never.
+    first = [row(1, 1, 5.0, cid=1), row(2, 1, 6.0, cid=2), row(3, 1, 7.0, cid=3), row(4, 1, 8.0, cid=None)]
+    assert step([], []) == []
+    assert step(first, [(1, "1,Ann,Lee,30,Judge"), (2, "1,Ann,Lee,30,Pilot"), (3, "x,Bad,Id,1,Judge")]) == [(1, 1, 5.0, *judge)]
+    late = row(1, 1, 99.0, cid=1, arrived=dt.datetime(2025, 1, 9))
+    assert step([late, row(5, 2, 1.0, cid=2)], [(4, "1,Ann,Lee,30,Doctor")]) == [(1, 1, 5.0, *judge)]
+    everything = [(1, 1, 5.0, *judge), (2, 2, 6.0, *stars), (5, 2, 1.0, *stars), (6, 1, 2.0, *judge)]
+    assert step([row(6, 3, 2.0, cid=1)], [(5, "2,Bo,Ek,40,Actor")]) == everything
+    assert step([first[1]], [(6, "2,Bo,Ek,40,Pilot")]) == everything
