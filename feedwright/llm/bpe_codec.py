@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
 White space always ends a token, so a text's ids are its words' ids in order.
-Each slice of texts is split into words, its distinct words are encoded once,
-and their ids are joined back by word position.  Decoding joins ids with the
+Each slice of texts is split into words, those that no earlier slice of the
+task had are encoded once, and the ids are joined back by word position.  Decoding joins ids with the
 vocabulary's pieces.  Texts are never shuffled, and ids equal those of encoding
 the whole text.
 
@@ -13,6 +13,7 @@ repeated rows and other columns change nothing.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from feedwright.llm.common import read_table
 from feedwright.llm.word_arrays import by_size
 
-WORDS_AT_ONCE = 2_000
+MOST_WORDS = 500_000
 SLICE_BYTES = 1_000_000
 
 
@@ -37,21 +38,39 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
-def _encode_words(tokenizer, words: pa.Array) -> pa.ListArray:
-    """Ids of each distinct word, in runs that keep the encodings few."""
-    ids: list[int] = []
-    ends = [0]
-    for i in range(0, len(words), WORDS_AT_ONCE):
-        for e in tokenizer.encode_batch(words.slice(i, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False):
-            ids += e.ids
+class WordIds:
+    """Ids of the words met so far in a task, so that a word is encoded once for
+    many slices.  The table starts anew once it holds more than ``most`` words."""
+
+    def __init__(self, tokenizer, most: int = MOST_WORDS):
+        self.tokenizer, self.most = tokenizer, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids = pa.array([], pa.list_(pa.int32()))
+
+    def _encode(self, words: list[str]) -> pa.ListArray:
+        ids, ends = array("i"), array("i", [0])
+        for word in words:
+            ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
             ends.append(len(ids))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(ids)))
+
+    def of(self, words: list[str]) -> pa.ListArray:
+        """Ids of each of the distinct ``words``."""
+        if len(self.places) > self.most:
+            self._clear()
+        new = [word for word in words if word not in self.places]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.ids = pa.concat_arrays([self.ids, self._encode(new)])
+        return self.ids.take(pa.array([self.places[word] for word in words], pa.int32()))
 
 
-def encode_slice(tokenizer, texts: pa.Array) -> pa.ListArray:
+def encode_slice(known: WordIds, texts: pa.Array) -> pa.ListArray:
     split = pc.ascii_split_whitespace(texts)
     table = split.flatten().dictionary_encode()
-    found = _encode_words(tokenizer, table.dictionary).take(table.indices)
+    found = known.of(table.dictionary.to_pylist()).take(table.indices)
     ends = found.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
     return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), found.flatten())
 
@@ -80,10 +99,10 @@ def encode_and_decode(definition: str, text: str = "text") -> Column:
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks use the cores
         tokenizer = _tokenizer(definition)
-        pieces = pieces_of(tokenizer)
+        known, pieces = WordIds(tokenizer), pieces_of(tokenizer)
         for batch in batches:
             for texts in by_size(batch, SLICE_BYTES):
-                ids = encode_slice(tokenizer, texts)
+                ids = encode_slice(known, texts)
                 yield pa.StructArray.from_arrays([ids, decode_slice(pieces, ids)], ["ids", "decoded"])
 
     return F.arrow_udf(coded, "ids array<int>, decoded string").asNondeterministic()(F.coalesce(F.col(text), F.lit("")))

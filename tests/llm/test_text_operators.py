@@ -7,8 +7,10 @@ import hashlib
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,25 @@ def test_encoding_equals_whole_texts(docs):
         assert r.ids == ids and r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_a_word_is_encoded_once_for_many_slices():
+    class Lengths:
+        calls = 0
+
+        def encode(self, word, add_special_tokens):
+            self.calls += 1
+            return SimpleNamespace(ids=[len(word)] * (len(word) % 3))
+
+    def ids_of(text):
+        return [len(w) for w in text.split() for _ in range(len(w) % 3)]
+
+    texts = ["a bb ccc bb", "bb a dddd", "ccc  eeeee a"]
+    for most, calls in ((100, 5), (2, 3 + 3 + 3)):
+        tokenizer = Lengths()
+        known = bpe_codec.WordIds(tokenizer, most)
+        assert [bpe_codec.encode_slice(known, pa.array([t])).to_pylist() for t in texts] == [[ids_of(t)] for t in texts]
+        assert tokenizer.calls == calls
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://b.example/", "same"), (1, "http://www.a.example/x y", "same"), (2, None, None), (5, "http://[bad", ""),
              (4, "http://a.example/", "é</html>\r\n\r\nWARC/1.1\r\n"), (4, "http://a.example/", "é</html>\r\n\r\nWARC/1.1\r\n")]
