@@ -1,12 +1,12 @@
 """Transactions joined to customers while both arrive.
 
 A transaction waits until its customer is known, however long that takes.  Both
-streams run as one query, whose state knows every transaction and customer seen,
-so each is new exactly once.  That makes the join simple: a micro-batch emits
-new transactions of known customers, and waiting transactions of new customers.
-The waiting ones lie in a log of files that only grows, not in memory, and the
-joins are Spark's own, so a customer with very many transactions burdens no
-single task.  A batch that is run again replaces its own files.
+streams run as one query.  Logs of files that only grow hold every transaction
+and customer seen, so each is new exactly once.  That makes the join simple: a
+micro-batch emits new transactions of known customers, and waiting transactions
+of new customers.  Nothing waits in memory, and the joins are Spark's own, so a
+customer with very many transactions burdens no single task.  A batch that is
+run again replaces its own files.
 """
 
 from __future__ import annotations
@@ -17,55 +17,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import categorize
+from feedwright.operators.cleanse import first_per_key
 from feedwright.plans.customers import keyed_customers
-from feedwright.plans.transactions import VERSION_FIELDS
+from feedwright.plans.transactions import TXN_COLUMNS
 from feedwright.streaming.feeds import line_stream
 from feedwright.streaming.runner import for_each_batch, read_batches, run_available, write_batch
-from feedwright.streaming.txns import txn_stream
+from feedwright.streaming.txns import new_first_versions, txn_stream
 
 ENRICHED_SCHEMA = (
     "txnid bigint, cid bigint, dt string, amt double, transtype string, city string, product string, profession string, cat string"
 )
 
+TXN_FIELDS = ["txnid", "cid", "dt", "amt", "transtype", "city", "product"]
+
 
 def _arrivals(spark: SparkSession, txn_landing: str, line_landing: str) -> DataFrame:
-    """First version of each transaction and first line of each customer, with
-    the trigger times of the first and latest micro-batch that carried it."""
-    version = F.struct("ingest_ts", *VERSION_FIELDS).alias("txn")
-    transactions = txn_stream(spark, txn_landing).select(F.col("txnid").alias("id"), version)
+    """Rows that hold either a transaction or a customer line."""
+    transactions = txn_stream(spark, txn_landing).select(F.struct(*TXN_COLUMNS).alias("txn"))
     lines = keyed_customers(line_stream(spark, line_landing), keep=("feed_file", "line_no"))
-    customers = lines.select(
-        F.col("custid").cast("long").alias("id"), F.struct("feed_file", "line_no", "custprofession").alias("customer")
-    )
-    both = transactions.unionByName(customers, allowMissingColumns=True).withColumn("_seen", F.current_timestamp())
-    return both.groupBy("id", F.col("customer").isNotNull().alias("is_customer")).agg(
-        F.min("txn").alias("txn"), F.min("customer").alias("customer"),
-        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"),
-    )
+    customers = lines.select(F.struct("custid", "feed_file", "line_no", "custprofession").alias("customer"))
+    return transactions.unionByName(customers, allowMissingColumns=True)
+
+
+def _new_customers(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``cid`` and ``profession`` of the customers that are not among the ``earlier``
+    ones, from the first line of each."""
+    first = first_per_key(lines, ["custid"], [F.col(c).asc() for c in ("feed_file", "line_no", "custprofession")])
+    first = first.select(F.col("custid").cast("long").alias("cid"), F.col("custprofession").alias("profession"))
+    return first if earlier is None else first.join(earlier.select("cid"), "cid", "left_anti")
 
 
 def enriched_txn_stream(spark: SparkSession, txn_landing: str, line_landing: str, output: str, log: str, checkpoint: str) -> None:
     """Process what has landed.  ``output`` receives each transaction once, when
     its customer is known; ``log`` keeps what later batches need."""
-    arrived, waiting = f"{log}/arrived", f"{log}/waiting"
-
-    def customers_in(rows: DataFrame) -> DataFrame:
-        return rows.where("is_customer").select(F.col("id").alias("cid"), F.col("customer.custprofession").alias("profession"))
+    txn_log, customer_log, waiting = f"{log}/txns", f"{log}/customers", f"{log}/waiting"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.where(F.col("_first_seen") == F.col("_last_seen")), arrived, batch_id)
-        seen = read_batches(spark, arrived, before=batch_id + 1)
-        new = seen.where(F.col("batch_id") == batch_id)
-        known = customers_in(seen)
-        txns = new.where("NOT is_customer").select(F.col("id").alias("txnid"), *[F.col("txn")[c].alias(c) for c in VERSION_FIELDS])
+        def earlier(path: str) -> DataFrame | None:
+            return read_batches(df.sparkSession, path, before=batch_id)
+
+        arrived = df.where(F.col("txn").isNotNull()).select("txn.*")
+        lines = df.where(F.col("customer").isNotNull()).select("customer.*")
+        write_batch(new_first_versions(arrived, earlier(txn_log)).select(*TXN_FIELDS), txn_log, batch_id)
+        write_batch(_new_customers(lines, earlier(customer_log)), customer_log, batch_id)
+
+        is_new = F.col("batch_id") == batch_id
+        txns = read_batches(spark, txn_log, before=batch_id + 1).where(is_new).drop("batch_id")
+        customers = read_batches(spark, customer_log, before=batch_id + 1)
+        known, new = customers.drop("batch_id"), customers.where(is_new).drop("batch_id")
         held = read_batches(spark, waiting, before=batch_id)
-        due = [txns.join(known, "cid")] + ([] if held is None else [held.drop("batch_id").join(customers_in(new), "cid")])
+        due = [txns.join(known, "cid")] + ([] if held is None else [held.drop("batch_id").join(new, "cid")])
         found = reduce(DataFrame.unionByName, due).withColumn("cat", categorize("profession"))
         write_batch(txns.where("cid IS NOT NULL").join(known, "cid", "left_anti"), waiting, batch_id)
         write_batch(found, output, batch_id)
 
-    writer = _arrivals(spark, txn_landing, line_landing).writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
-    run_available(writer, checkpoint)
+    run_available(_arrivals(spark, txn_landing, line_landing).writeStream.foreachBatch(for_each_batch(batch)), checkpoint)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.plans.transactions import TXN_COLUMNS, VERSION_FIELDS, event_date
-
-# Version order after arrival time: the other fields in column order.
-VERSION_ORDER = VERSION_FIELDS
+from feedwright.plans.transactions import TXN_COLUMNS, event_date, first_versions
 from feedwright.streaming.runner import (
     BATCH_COLUMN,
     latest_base,
@@ -47,30 +44,29 @@ def txn_stream(spark: SparkSession, landing: str, max_files: int | None = None)
 # -- first version of each transaction ------------------------------------------
 
 
+def new_first_versions(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """First version of each txnid in ``rows`` that is not among the ``earlier`` ones."""
+    first = first_versions(rows)
+    if earlier is None:
+        return first
+    seen = earlier.select(F.col("txnid").alias("_seen"))
+    return first.join(seen, F.col("txnid").eqNullSafe(F.col("_seen")), "left_anti")
+
+
 def dedup_first_versions(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:
-    """Emit each txnid once: the first version to arrive.
-
-    A streaming aggregate keeps, per txnid, its smallest version (by arrival
-    time, then the other fields, nulls smallest) and the trigger times of the
-    first and latest micro-batch that carried it; that state is the set of
-    seen ids and lives in the checkpoint.  Each micro-batch emits only the ids
-    first seen in it.  Trigger times are recorded with the batch's offsets, so
-    a replayed batch emits the same rows, and it replaces its own output
-    folder: restarts neither repeat nor lose ids."""
-    version = F.struct(F.col("ingest_ts"), *[F.col(c) for c in VERSION_ORDER])
-    rows = txn_stream(spark, landing).select("txnid", version.alias("_v"), F.current_timestamp().alias("_seen"))
-    agg = rows.groupBy("txnid").agg(
-        F.min("_v").alias("_v"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"),
-    )
+    """Emit each txnid once: the first version to arrive (by arrival time, then
+    the other fields, nulls smallest).
+
+    The seen ids are those of the output's earlier batches, which are read as
+    one column, so no transaction is kept in memory.  A replayed batch has the
+    same rows and earlier batches, and it replaces its own output folder:
+    restarts neither repeat nor lose ids."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.where(F.col("_first_seen") == F.col("_last_seen"))
-        write_batch(new.select("txnid", *[F.col("_v").getField(c).alias(c) for c in TXN_COLUMNS[1:]]), output, batch_id)
+        earlier = read_batches(df.sparkSession, output, before=batch_id)
+        write_batch(new_first_versions(df, earlier), output, batch_id)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
-    run_available(writer, checkpoint)
+    run_available(txn_stream(spark, landing).writeStream.foreachBatch(for_each_batch(batch)), checkpoint)
 
 
 def read_first_versions(spark: SparkSession, output: str) -> DataFrame:
@@ -92,14 +88,15 @@ def _upsert_query(
 ) -> None:
     """Run an update-mode aggregation whose changed groups are appended to a
     change log per micro-batch (a replayed batch replaces its own entry); the
-    log is compacted every COMPACT_EVERY batches."""
+    log is compacted every COMPACT_EVERY batches.  Each batch is used once,
+    since every use computes its aggregation anew."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, output, batch_id)
         if batch_id and batch_id % COMPACT_EVERY == 0 and latest_base(spark, output) != batch_id:
             compact_change_log(spark, output, keys, schema, batch_id)
 
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(for_each_batch(batch))
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch)
     run_available(writer, checkpoint)
 
 

@@ -60,6 +60,16 @@ def test_first_versions_across_arrivals(spark):
     assert got == [(1, 9.0), (2, 3.0), (3, 4.0)]
 
 
+def test_seen_transactions_are_not_kept_in_memory(spark, tmp_path):
+    landing, out, log = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/log"
+    arrive(spark, landing, [row(1, 1, 10.0)])
+    spark.createDataFrame([("f", 1, "1,Ann,Lee,30,Judge")], "feed_file string, line_no int, line string").write.parquet(f"{tmp_path}/lines")
+    S.dedup_first_versions(spark, landing, out, f"{tmp_path}/dedup")
+    enriched_txn_stream(spark, landing, f"{tmp_path}/lines", f"{tmp_path}/joined", log, f"{tmp_path}/join")
+    for checkpoint in ("dedup", "join"):
+        assert (tmp_path / checkpoint / "offsets").exists() and not (tmp_path / checkpoint / "state").exists()
+
+
 def test_change_log_compaction_keeps_latest_rows(spark):
     from feedwright.streaming.runner import compact_change_log, latest_per_key, write_batch
 
