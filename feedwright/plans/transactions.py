@@ -20,7 +20,7 @@ from feedwright.functions.text import normalize_name
 from feedwright.operators.cleanse import first_per_key
 from feedwright.operators.dimensions import add_members, with_key
 from feedwright.operators.joins import denormalize, flag_activity, lookup_left, orphans
-from feedwright.operators.ranking import nth_within, rank_within_split, top_k
+from feedwright.operators.ranking import nth_within, rank_within, rank_within_split, top_k
 from feedwright.plans.common import lasting_name, output_dir, table, table_name
 from feedwright.plans.customers import cleansed_customers, curated_customers, customer_lines
 from feedwright.sinks.files import write_single_file
@@ -213,8 +213,20 @@ def rank_recency_for_listed(spark: SparkSession, root: str) -> DataFrame:
     return recency_feed(wide_table(curated, transactions), key_counts=pair_counts(curated, transactions))
 
 
+def recent_txns(transactions: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` newest transactions, all that its ``n`` newest joined
+    rows can hold: a customer's row joins every transaction, so one with ``n``
+    transactions before it has at least as many joined rows before it."""
+    order = [event_date("dt").desc_nulls_last(), F.col("txnid").desc_nulls_last(),
+             *[F.col(c).asc_nulls_first() for c in ("city", "product", "dt")]]
+    ranked = rank_within(transactions.where(F.col("cid").isNotNull()), ["cid"], order, "_recent")
+    return ranked.where(F.col("_recent") <= n).drop("_recent")
+
+
 def nth_recent_txn(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
-    wide = wide_table(curated_customers(customer_lines(spark, root)), txns(spark, root))
+    """Each customer's n-th newest joined row.  Transactions are cut to the
+    newest before the join, so no join or sort holds a house account's history."""
+    wide = wide_table(curated_customers(customer_lines(spark, root)), recent_txns(txns(spark, root), n))
     return nth_within(wide, ["custid"], recency_order(), n, "transorder").select(*RECENCY_COLS)
 
 

@@ -65,6 +65,11 @@ def test_spend_report_aggregates_before_join(spark, root, make_lines):
     assert "Aggregate [cid" in plan[join_at:]
 
 
+def test_old_transactions_are_dropped_before_the_join(spark, root):
+    plan = transactions.nth_recent_txn(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit [cid" in plan[plan.index("Join Inner"):]
+
+
 def test_partitioned_table_prunes_partitions(spark, root):
     from feedwright.sinks.tables import save_table
     from feedwright.workspace import unique_name

@@ -193,3 +193,23 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert len(kept) >= 7 and files() & before == kept
     assert {(r.id, r.v) for r in spark.table(name).collect()} == {(i, 2 if i == 7 else 1) for i in range(200)}
     assert merge_into_table(spark, rows.limit(0), name, "id", [F.col("v")]) == []
+
+
+def test_newest_transactions_hold_the_newest_joined_rows(spark):
+    from feedwright.operators.ranking import nth_within
+
+    people = [(1, p, "", "", 30, "", c) for p, c in (("Judge", "b"), ("Pilot", "a"), ("Pilot", "a"))] + [(2, "Judge", "", "", 30, "", "b")]
+    curated = spark.createDataFrame(
+        people, "custid int, profession string, isapilot string, typeofdata string, age int, mailid string, cat string")
+    # Versions of one transaction that tie in date and id, an impossible date and a missing customer.
+    rows = [(i, d, c, 1.0, "g", p, t, "s", "cash", None) for i, d, c, p, t in (
+        (1, "01-05-2025", 1, "x", "B"), (1, "01-05-2025", 1, "x", "A"), (1, "01-05-2025", 1, None, "A"), (2, "01-04-2025", 1, "x", None),
+        (9, "02-30-2025", 1, "x", "A"), (3, "01-01-2025", 2, "x", "A"), (4, "01-01-2025", 2, "x", "A"), (5, "01-01-2025", None, "x", "A"))]
+    txns = spark.createDataFrame(rows, "txnid long, dt string, cid long, amt double, category string, product string, city string, "
+                                       "state string, transtype string, ingest_ts timestamp_ntz")
+    for n in range(1, 9):
+        whole, cut = (
+            nth_within(T.wide_table(curated, t), ["custid"], T.recency_order(), n, "transorder").select(*T.RECENCY_COLS)
+            for t in (txns, T.recent_txns(txns, n))
+        )
+        assert sorted(map(repr, cut.collect())) == sorted(map(repr, whole.collect()))
