@@ -64,8 +64,11 @@ def flag_activity(df: DataFrame, matched_flag: str, output: str, active: str, in
 
 
 def orphans(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key: str, reason: str = "reason") -> DataFrame:
-    """Fact rows whose key is NULL or names no dimension row, with a reason."""
+    """Fact rows whose key is NULL or names no dimension row, with a reason.
+
+    Each task hashes its share of the distinct dimension keys and streams the
+    facts past them, so its memory does not depend on how many facts share a key."""
     keys = dims.select(F.col(dim_key).cast("bigint").alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
-    missing = facts.join(keys, facts[fact_key].cast("bigint") == keys["_dk"], "left_anti")
+    missing = facts.join(keys.hint("shuffle_hash"), facts[fact_key].cast("bigint") == keys["_dk"], "left_anti")
     why = F.when(F.col(fact_key).isNull(), F.lit("null_" + fact_key)).otherwise(F.lit("unknown_" + fact_key))
     return missing.withColumn(reason, why)

@@ -70,6 +70,16 @@ def test_old_transactions_are_dropped_before_the_join(spark, root):
     assert "WindowGroupLimit [cid" in plan[plan.index("Join Inner"):]
 
 
+def test_orphans_are_found_without_sorting_transactions(spark, root):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(transactions.orphan_txns(spark, root))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_partitioned_table_prunes_partitions(spark, root):
     from feedwright.sinks.tables import save_table
     from feedwright.workspace import unique_name
