match_contacts_to_customers files long names under fewer forms

Symptom: match_contacts_to_customers shuffled about 20 times the size of its input, most of it names copied once per character.
Evidence: For 242,000 contacts and 250,000 customers, 6.3 million of 7.6 million shuffled rows were names without one character, 164 of 218 MB written.
Fix: Names of 8 or more characters are filed without one of four parts, cut for their own length and for one character less; shorter names still leave out single characters. Edit distance decides as before.
Effect: at 1 GB of input CPU 1001 -> 894 s, shuffle 2.32 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 4056 -> 4073 s, shuffle 9.83 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 80 -> 81 s, peak JVM execution memory of a task 319 -> 336 MB; with hot keys, at 1 GB of input CPU 1036 -> 951 s, shuffle 2.05 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 277 -> 226 MB.

@@ -1,9 +1,8 @@
 """Matching names that may hold one typing error.
 
-Two texts differ by at most one inserted, deleted or replaced character only if
-they become equal after dropping at most one character from each.  So every text
-is filed under itself and each shortened form, and an equality join finds all
-candidates without comparing everyone to everyone.
+One edit touches one place in a text and leaves the rest alone.  So every text is
+filed under what remains of it after a piece is left out, and an equality join
+finds all candidates without comparing everyone to everyone.
 """
 
 from __future__ import annotations
@@ -12,12 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Texts of at least LONG characters leave out one of PARTS parts, shorter ones a
+#: single character: without a whole part, too many short names would look alike.
+LONG = 8
+PARTS = 4
+
+
 def shortened(c: str) -> Column:
-    """Hashes of a text and of the text without each one of its characters."""
+    """Hashes of a text's shortened forms.  Texts at most one edit apart share one.
+
+    Parts are cut as for the text's own length and as for one character less, so
+    that it meets texts that lack a character.  Texts of LONG characters may be one
+    edit from either kind and are filed both ways."""
     size = F.length(c)
-    without = lambda i: F.xxhash64(F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, size)))
+    without = lambda start, end: F.xxhash64(F.concat(F.substring(c, F.lit(1), start), F.substring(c, end + 1, size)))
+    cut = lambda length, i: (length * i / PARTS).cast("int")
+    parts = [without(cut(n, i), size - n + cut(n, i + 1)) for n in (size, size - 1) for i in range(PARTS)]
+    none = F.array().cast("array<bigint>")
     at = F.when(size > 0, F.sequence(F.lit(1), size)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(c)), F.transform(at, without)))
+    single = F.concat(F.array(F.xxhash64(c)), F.transform(at, lambda i: without(i - 1, i)))
+    return F.array_distinct(F.concat(F.when(size >= LONG, F.array(*parts)).otherwise(none), F.when(size <= LONG, single).otherwise(none)))
 
 
 def one_typo_apart(left: DataFrame, right: DataFrame, within: str, name: str) -> DataFrame:

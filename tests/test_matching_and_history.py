@@ -4,9 +4,10 @@ the tests build."""
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.operators.history import add_deliveries, versions
-from feedwright.operators.matching import one_typo_apart
+from feedwright.operators.matching import one_typo_apart, shortened
 from feedwright.plans.contacts import known_customers
 from feedwright.workspace import run_dir, unique_name
 
@@ -30,6 +31,23 @@ def test_pairs_equal_comparing_all_names(spark):
     assert {tuple(r) for r in found if len(r.name) < 9} == expected
 
 
+def test_every_edit_is_found_at_every_length(spark):
+    names = {"ab" * 10: 0}  # repeated characters, so that forms of different pieces are equal
+    for text in [("abcdefghijklmnopqrst"[:n]) for n in range(1, 21)] + ["ab" * 4, "ab" * 5]:
+        spots = range(len(text) + 1)
+        names |= dict.fromkeys([text, *(text[:i] + "é" + text[i + k:] for i in spots for k in (0, 1)), *(text[:i] + text[i + 1:] for i in spots)])
+    df = spark.createDataFrame([("c", n) for n in names], "city string, name string")
+    found = {tuple(r) for r in one_typo_apart(df, df, "city", "name").collect()}
+    near = {(a, b) for a in names for b in names if abs(len(a) - len(b)) <= 1}
+    assert found == {("c", a, b, edits(a, b)) for a, b in near if edits(a, b) <= 1}
+
+
+def test_long_names_are_filed_under_few_forms(spark):
+    names = ["abcdefgh"[:n] * k for n in (7, 8) for k in (1, 2, 40)]
+    forms = spark.createDataFrame([(n,) for n in names], "name string").select("name", F.size(shortened("name")).alias("n"))
+    assert all(r.n <= (8 if len(r.name) != 8 else 17) for r in forms.collect())
+
+
 # Names and cities are made up for the test.
 CUSTOMERS = [
     (1, "Ann", "Lee", "Oslo"), (2, "Anna", "Lee", "Oslo"), (3, "Ann", "Lee", "Rome"), (4, "Bo", "Ek", "Oslo"),
