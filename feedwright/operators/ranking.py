customer_recency_feed counts large customers once and joins their transactions alone

Symptom: With one very large customer, customer_recency_feed read all transactions five times and curated the customers five times.
Evidence: For 28 million transactions, 2.8 million of one customer, the query read 142.6 million rows. The list of large customers was counted anew for each of its three uses, and numbering them joined every customer's transactions a second time.
Fix: The list of large customers is kept as a small checkpoint, their transactions are filtered before the join, and curated customers are kept until the feed is written.
Effect: at 1 GB of input CPU 955 -> 673 s, shuffle 4.13 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.93 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 571 -> 538 MB; at 6 GB of input CPU 3863 -> 2523 s, shuffle 25.14 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 27.48 -> 29.61 GB, longest task 150 -> 152 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 911 -> 761 s, shuffle 4.19 -> 2.89 GB, spill 0.15 -> 0.00 GB, read 4.61 -> 4.98 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 941 -> 907 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +58,14 @@ def rank_within_split(
     max_group_rows: int = 2_000_000,
     max_hot_keys: int = 100_000,
     key_counts: DataFrame | None = None,
+    rows_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``rank_within`` that never numbers more than about ``max_group_rows``
     rows of one key in one task.
 
-    Keys are counted first (a partial aggregation).  Keys at or below the
-    limit are ranked with an ordinary window.  Rows of larger keys are range
+    Keys are counted first (a partial aggregation), and the list of those above
+    the limit is kept as a small checkpoint, so they are counted once.  Keys at or
+    below the limit are ranked with an ordinary window.  Rows of larger keys are range
     partitioned on (key, order), so each range holds a contiguous slice of one
     key's ordering; the ranges are frozen with a reliable checkpoint (range
     bounds come from sampling and must not change between the two uses below),
@@ -72,29 +74,29 @@ def rank_within_split(
     rows / ``max_group_rows`` entries, and checked against ``max_hot_keys``)
     and the per-slice counts are broadcast.  ``key_counts`` (keys and ``_n``)
     may be supplied when the row count per key is cheaper to get another way,
-    e.g. as a product of per-side counts for a join result."""
+    e.g. as a product of per-side counts for a join result.  ``rows_of`` may give
+    the rows of ``df`` for a table of keys when that is cheaper than filtering
+    ``df``, e.g. by filtering one side of a join before it is shuffled."""
     from feedwright.workspace import shared_dir
 
     counts = key_counts if key_counts is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > max_group_rows)
+    shared_dir(df.sparkSession)
+    hot = counts.where(F.col("_n") > max_group_rows).checkpoint(eager=True)
     stats = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("_n").alias("rows")).first()
-    n_hot, hot_rows = stats["k"], stats["rows"]
+    n_hot, n_hot_rows = stats["k"], stats["rows"]
     if n_hot == 0:
         return rank_within(df, keys, order, output)
-    hot_keys = _renamed(hot.select(*keys), keys, "_hk_").withColumn("_hot", F.lit(True))
-    if n_hot <= max_hot_keys:
-        hot_keys = F.broadcast(hot_keys)
+    listed = F.broadcast if n_hot <= max_hot_keys else lambda keys: keys
+    hot_keys = listed(_renamed(hot.select(*keys), keys, "_hk_").withColumn("_hot", F.lit(True)))
     tagged = df.join(hot_keys, _null_safe_on(df, keys, "_hk_"), "left").select(
         *[df[c] for c in df.columns], F.coalesce(F.col("_hot"), F.lit(False)).alias("_hot")
     )
     cold = rank_within(tagged.where(~F.col("_hot")).drop("_hot"), keys, order, output)
 
-    shared_dir(df.sparkSession)
-    slices = max(2, -(-int(hot_rows) // max_group_rows) + 1)
+    slices = max(2, -(-int(n_hot_rows) // max_group_rows) + 1)
+    hot_rows = tagged.where(F.col("_hot")).drop("_hot") if rows_of is None else rows_of(listed(hot.select(*keys)))
     ranged = (
-        tagged.where(F.col("_hot"))
-        .drop("_hot")
-        .repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
+        hot_rows.repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], *order)
         .withColumn("_p", F.spark_partition_id())
         .checkpoint(eager=True)
     )

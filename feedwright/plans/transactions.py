@@ -11,6 +11,7 @@ use rank filters, which Spark limits per map task before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,9 @@ MAX_ROWS_PER_CUSTOMER_TASK = 2_000_000
 
 
 def recency_feed(wide: DataFrame, max_group_rows: int = MAX_ROWS_PER_CUSTOMER_TASK,
-                 key_counts: DataFrame | None = None) -> DataFrame:
+                 key_counts: DataFrame | None = None, rows_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number each customer's rows from 1, newest first."""
-    ranked = rank_within_split(wide, ["custid"], recency_order(), "transorder", max_group_rows, key_counts=key_counts)
+    ranked = rank_within_split(wide, ["custid"], recency_order(), "transorder", max_group_rows, key_counts=key_counts, rows_of=rows_of)
     return ranked.select(*RECENCY_COLS)
 
 
@@ -102,6 +103,17 @@ def pair_counts(curated: DataFrame, transactions: DataFrame) -> DataFrame:
     return joined.select("custid", (F.col("_l") * F.col("_r")).alias("_n"))
 
 
+def wide_rows_of(curated: DataFrame, transactions: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``wide_table`` for a table of ``custid`` alone: the transactions of all
+    others are left out before the join."""
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        theirs = transactions.join(ids, transactions["cid"] == ids["custid"].cast("bigint"), "left_semi")
+        return wide_table(curated, theirs)
+
+    return rows_of
+
+
 def spend_report(curated: DataFrame, transactions: DataFrame, threshold: float = 500.0) -> DataFrame:
     """Total and mean amount per city, category, profession and payment type
     over customer-transaction pairs, groups above ``threshold``.
@@ -170,11 +182,16 @@ def customer_txn_wide_table(spark: SparkSession, root: str, name: str | None = N
 
 def customer_recency_feed(spark: SparkSession, root: str) -> DataFrame:
     """Numbered transactions per customer, newest first, published as one
-    JSON-lines file and returned read back."""
-    curated, transactions = curated_customers(customer_lines(spark, root)), txns(spark, root)
-    feed_df = recency_feed(wide_table(curated, transactions), key_counts=pair_counts(curated, transactions))
+    JSON-lines file and returned read back.  Customers are curated once, for
+    counting their transactions and for the join."""
+    curated, transactions = curated_customers(customer_lines(spark, root)).persist(), txns(spark, root)
     path = output_dir(spark, "recency_feed")
-    write_single_file(feed_df, path, "json")
+    try:
+        feed_df = recency_feed(wide_table(curated, transactions), key_counts=pair_counts(curated, transactions),
+                               rows_of=wide_rows_of(curated, transactions))
+        write_single_file(feed_df, path, "json")
+    finally:
+        curated.unpersist()
     return spark.read.schema(feed_df.schema).json(path)
 
 

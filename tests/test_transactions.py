@@ -150,6 +150,25 @@ def test_recency_feed_with_split_customers(spark, make_lines):
     assert a == b
 
 
+def test_large_customers_are_counted_once_and_joined_alone(spark, make_lines, tmp_path):
+    cur = T.curated_customers(make_lines(CUSTOMERS + ["2,Ben,Reed,52,Pilot 2"]))
+    t = make_txns(spark)
+    t = t.unionByName(t.limit(3)).unionByName(t.limit(2).withColumn("cid", F.lit(None).cast("long")))
+    wide = T.wide_table(cur, t)
+    T.pair_counts(cur, t).write.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    asked = []
+
+    def rows_of(ids):
+        asked.extend(r.custid for r in ids.collect())
+        return T.wide_rows_of(cur, t)(ids)
+
+    split = T.recency_feed(wide, max_group_rows=2, key_counts=counts, rows_of=rows_of)
+    assert asked and sorted(asked) == sorted(r.custid for r in counts.where("_n > 2").collect())
+    assert split.inputFiles() == []  # numbering does not read what the counts came from
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, T.recency_feed(wide).collect()))
+
+
 def test_batch_load_restarts_without_loss_or_doubles(spark):
     from feedwright.operators.batches import finished_batches, load_in_batches
     from feedwright.workspace import run_dir, unique_name
