@@ -2,9 +2,10 @@
 
 A transaction waits until its customer is known, however long that takes.  Both
 streams run as one query.  Logs of files that only grow hold every transaction
-and customer seen, so each is new exactly once.  That makes the join simple: a
-micro-batch emits new transactions of known customers, and waiting transactions
-of new customers.  Nothing waits in memory, and the joins are Spark's own, so a
+and customer seen, so each is new exactly once.  That makes the join simple: new
+transactions are logged with their customer's profession, if the customer is
+known, and a micro-batch emits those that have one, and waiting transactions of
+new customers.  Nothing waits in memory, and the joins are Spark's own, so a
 customer with very many transactions burdens no single task.  A batch that is
 run again replaces its own files.
 """
@@ -21,7 +22,7 @@ from feedwright.operators.cleanse import first_per_key
 from feedwright.plans.customers import keyed_customers
 from feedwright.plans.transactions import TXN_COLUMNS
 from feedwright.streaming.feeds import line_stream
-from feedwright.streaming.runner import for_each_batch, read_batches, run_available, write_batch
+from feedwright.streaming.runner import BATCH_COLUMN, for_each_batch, read_batches, run_available, write_batch
 from feedwright.streaming.txns import new_first_versions, txn_stream
 
 ENRICHED_SCHEMA = (
@@ -58,17 +59,18 @@ def enriched_txn_stream(spark: SparkSession, txn_landing: str, line_landing: str
 
         arrived = df.where(F.col("txn").isNotNull()).select("txn.*")
         lines = df.where(F.col("customer").isNotNull()).select("customer.*")
-        write_batch(new_first_versions(arrived, earlier(txn_log)).select(*TXN_FIELDS), txn_log, batch_id)
         write_batch(_new_customers(lines, earlier(customer_log)), customer_log, batch_id)
-
-        is_new = F.col("batch_id") == batch_id
-        txns = read_batches(spark, txn_log, before=batch_id + 1).where(is_new).drop("batch_id")
         customers = read_batches(spark, customer_log, before=batch_id + 1)
-        known, new = customers.drop("batch_id"), customers.where(is_new).drop("batch_id")
-        held = read_batches(spark, waiting, before=batch_id)
-        due = [txns.join(known, "cid")] + ([] if held is None else [held.drop("batch_id").join(new, "cid")])
+        known, new = customers.drop(BATCH_COLUMN), customers.where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+
+        # Every customer has a profession, so a transaction without one has no known customer.
+        fresh = new_first_versions(arrived, earlier(txn_log)).select(*TXN_FIELDS)
+        write_batch(fresh.join(known, "cid", "left"), txn_log, batch_id)
+        txns = spark.read.parquet(f"{txn_log}/{BATCH_COLUMN}={batch_id}")
+        held = earlier(waiting)
+        due = [txns.where("profession IS NOT NULL")] + ([] if held is None else [held.drop(BATCH_COLUMN).join(new, "cid")])
         found = reduce(DataFrame.unionByName, due).withColumn("cat", categorize("profession"))
-        write_batch(txns.where("cid IS NOT NULL").join(known, "cid", "left_anti"), waiting, batch_id)
+        write_batch(txns.where("profession IS NULL AND cid IS NOT NULL").select(*TXN_FIELDS), waiting, batch_id)
         write_batch(found, output, batch_id)
 
     run_available(_arrivals(spark, txn_landing, line_landing).writeStream.foreachBatch(for_each_batch(batch)), checkpoint)

@@ -45,12 +45,16 @@ def txn_stream(spark: SparkSession, landing: str, max_files: int | None = None)
 
 
 def new_first_versions(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """First version of each txnid in ``rows`` that is not among the ``earlier`` ones."""
+    """First version of each txnid in ``rows`` that is not among the ``earlier`` ones.
+
+    A missing txnid counts as one more id, but it is looked up on its own: a join that
+    matches nulls would shuffle and sort the transactions again."""
     first = first_versions(rows)
     if earlier is None:
         return first
     seen = earlier.select(F.col("txnid").alias("_seen"))
-    return first.join(seen, F.col("txnid").eqNullSafe(F.col("_seen")), "left_anti")
+    new = first.join(seen, F.col("txnid") == F.col("_seen"), "left_anti")
+    return new if seen.where("_seen IS NULL").isEmpty() else new.where("txnid IS NOT NULL")
 
 
 def dedup_first_versions(spark: SparkSession, landing: str, output: str, checkpoint: str) -> None:

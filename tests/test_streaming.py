@@ -118,3 +118,43 @@ def test_transactions_wait_for_their_customer(spark):
     everything = [(1, 1, 5.0, *judge), (2, 2, 6.0, *stars), (5, 2, 1.0, *stars), (6, 1, 2.0, *judge)]
     assert step([row(6, 3, 2.0, cid=1)], [(5, "2,Bo,Ek,40,Actor")]) == everything
     assert step([first[1]], [(6, "2,Bo,Ek,40,Pilot")]) == everything
+
+
+def test_new_transactions_meet_their_customers_once(spark):
+    base = run_dir(spark, "enrichment-log-test")
+
+    def step(transactions, *lines):
+        arrive(spark, f"{base}/txns", transactions)
+        feed = [("f", n, line) for n, line in lines]
+        spark.createDataFrame(feed, "feed_file string, line_no int, line string").write.mode("append").parquet(f"{base}/lines")
+        enriched_txn_stream(spark, f"{base}/txns", f"{base}/lines", f"{base}/out", f"{base}/log", f"{base}/chk")
+        return pairs(read_enriched(spark, f"{base}/out"))
+
+    def pairs(df):
+        return sorted(((r.txnid, r.profession) for r in df.collect()), key=str)
+
+    # Made-up customers; the first has no profession in the feed.
+    first = [row(1, 1, 5.0, cid=1), row(2, 1, 6.0, cid=2), row(3, 1, 7.0, cid=None), row(None, 1, 8.0, cid=1)]
+    known = [(1, "UNKNOWN"), (None, "UNKNOWN")]
+    assert step(first, (1, "1,Ann,Lee,30,")) == known
+    log = spark.read.parquet(f"{base}/log/txns/batch_id=0")
+    assert pairs(log) == sorted([*known, (2, None), (3, None)], key=str)
+    assert [r.txnid for r in spark.read.parquet(f"{base}/log/waiting").collect()] == [2]
+    # A log that was begun without professions is continued.
+    rows = spark.createDataFrame(log.drop("profession").collect(), log.drop("profession").schema)
+    rows.write.mode("overwrite").parquet(f"{base}/log/txns/batch_id=0")
+    everything = sorted([*known, (2, "Judge"), (4, "Judge")], key=str)
+    assert step([*first, row(4, 2, 1.0, cid=2)], (2, "2,Bo,Ek,40,Judge")) == everything
+
+
+def test_seen_ids_are_found_without_another_shuffle(spark):
+    rows = spark.createDataFrame([row(1, 1, 1.0), row(None, 1, 2.0), row(2, 1, 3.0)], SCHEMA)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = S.new_first_versions(rows, rows.where("txnid = 1"))
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert sorted((r.txnid for r in new.collect()), key=str) == [2, None]
+        assert [r.txnid for r in S.new_first_versions(rows, rows.where("txnid IS NULL OR txnid = 2")).collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
